@@ -129,30 +129,36 @@ def distance_pairs(
     left_xy: list[str],
     right_xy: list[str],
     radius: float,
+    keys: list[tuple[str, str]] = (),
 ) -> DataFrame:
     """Pairs of points at most ``radius`` apart (Euclidean), via a grid of that size.
 
     The left side is keyed by its own cell; the right side is copied into the
     3 x 3 block of cells around its own, so every close pair shares a key
-    exactly once.  Adds ``distance``.
+    exactly once.  ``keys`` adds equality columns (left, right) to the join.
+    Adds ``distance``.
     """
     if radius <= 0 or not math.isfinite(radius):
         raise ValueError("radius must be a positive number")
+    cell = radius * (1 + 1e-9)
     lx, ly = (F.col(c) for c in left_xy)
     rx, ry = (F.col(c) for c in right_xy)
     offs = F.array(F.lit(-1), F.lit(0), F.lit(1))
     le = left.where(lx.isNotNull() & ly.isNotNull() & ~F.isnan(lx) & ~F.isnan(ly)).select(
         "*",
-        F.floor(lx / radius).alias("_cx"),
-        F.floor(ly / radius).alias("_cy"),
+        F.floor(lx / cell).alias("_cx"),
+        F.floor(ly / cell).alias("_cy"),
     )
     re_ = (
         right.where(rx.isNotNull() & ry.isNotNull() & ~F.isnan(rx) & ~F.isnan(ry))
-        .withColumn("_rcx", F.explode(F.transform(offs, lambda o: F.floor(rx / radius) + o)))
-        .withColumn("_rcy", F.explode(F.transform(offs, lambda o: F.floor(ry / radius) + o)))
+        .withColumn("_rcx", F.explode(F.transform(offs, lambda o: F.floor(rx / cell) + o)))
+        .withColumn("_rcy", F.explode(F.transform(offs, lambda o: F.floor(ry / cell) + o)))
     )
     dist = F.hypot(le[left_xy[0]] - re_[right_xy[0]], le[left_xy[1]] - re_[right_xy[1]])
-    joined = le.join(re_, (le["_cx"] == re_["_rcx"]) & (le["_cy"] == re_["_rcy"]), "inner")
+    cond = (le["_cx"] == re_["_rcx"]) & (le["_cy"] == re_["_rcy"])
+    for lk, rk in keys:
+        cond = cond & (le[lk] == re_[rk])
+    joined = le.join(re_, cond, "inner")
     return joined.where(dist <= radius).withColumn("distance", dist).drop(
         "_cx", "_cy", "_rcx", "_rcy"
     )
