@@ -190,12 +190,24 @@ def _segment_distance(e: str, px: str, py: str) -> str:
 
 
 def point_distance(g: str, px: str, py: str) -> str:
-    """Least planar distance from (px, py) to the geometry; 0 inside polygons."""
-    e, v = _v("e"), _v("v")
+    """Least planar distance from (px, py) to the geometry; 0 inside polygons.
+
+    Points use their vertices; lines and polygons one pass over their
+    segments, plus the crossing-parity test for polygon interiors.
+    """
+    e, v, p, e2 = _v("e"), _v("v"), _v("p"), _v("e")
     d_edges = f"array_min(transform({g}.edges, {e} -> {_segment_distance(e, px, py)}))"
     d_vertices = f"array_min(transform({vertices(g)}, {v} -> hypot({v}.x - {px}, {v}.y - {py})))"
-    inside = f"({is_polygonal(g)} AND {covers_point(g, px, py)})"
-    return f"CASE WHEN {usable(g)} THEN (CASE WHEN {inside} THEN 0D ELSE least({d_edges}, {d_vertices}) END) END"
+    inside = (
+        f"exists(sequence(0, {_part_count(g)} - 1), {p} -> "
+        f"size(filter({g}.edges, {e2} -> {e2}.part = {p} AND {_crosses_ray(e2, px, py)})) % 2 = 1)"
+    )
+    return (
+        f"CASE WHEN NOT {usable(g)} THEN NULL "
+        f"WHEN {is_puntal(g)} THEN {d_vertices} "
+        f"WHEN {is_polygonal(g)} AND {inside} THEN 0D "
+        f"ELSE {d_edges} END"
+    )
 
 
 def _ring_area2(g: str, r: str) -> str:

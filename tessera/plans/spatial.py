@@ -321,13 +321,24 @@ def duplicate_place_candidates(spark: SparkSession, source: str, radius: float =
     )
 
 
+def _start_radius(targets: DataFrame, k: int) -> float:
+    """Half-width of a box expected to hold about 4k targets, from their overall density."""
+    row = targets.agg(
+        F.min("t_x0").alias("x0"), F.min("t_y0").alias("y0"),
+        F.max("t_x1").alias("x1"), F.max("t_y1").alias("y1"), F.count(F.lit(1)).alias("n"),
+    ).collect()[0]
+    if not row["n"] or row["x0"] is None:
+        return 1.0
+    area = max((row["x1"] - row["x0"]) * (row["y1"] - row["y0"]), 1e-6)
+    return min(max((k * area / row["n"]) ** 0.5, 1e-4), 10.0)
+
+
 def _nearest_rounds(
     spark: SparkSession,
     points: DataFrame,
     targets: DataFrame,
     target_geom: str,
     k: int,
-    start_radius: float,
     max_radius: float = 400.0,
 ) -> DataFrame:
     """The ``k`` nearest targets of each point, by distance then target id.
@@ -336,11 +347,16 @@ def _nearest_rounds(
     around the point.  A point is settled once it has at least ``k``
     candidates no farther than R: no unseen target can be closer.  Unsettled
     points go to the next round with R eight times larger; the last round
-    covers every target.  Each round's settled rows are written to the
-    checkpoint folder, which cuts lineage and survives executor loss.
+    covers every target.  The first R comes from the targets' density, so
+    most points settle in the first round.  Before the exact distance, a
+    candidate is dropped when the distance to its extent already exceeds the
+    k-th smallest distance to the candidates' first vertices (an upper
+    bound).  Each round's settled rows are checkpointed, which cuts lineage
+    and survives executor loss.
     """
     ensure_checkpoint_dir(spark)
-    radius = start_radius
+    targets = targets.checkpoint()
+    radius = _start_radius(targets, k)
     pending = points
     settled = []
     target_levels = present_levels(targets, _ext("t_"), CELL)
@@ -354,7 +370,14 @@ def _nearest_rounds(
             (F.col("p_y") + radius).alias("p_y1"),
         )
         pairs = grid_join(boxed, targets, _ext("p_"), _ext("t_"), max(CELL, radius), right_levels=target_levels)
-        dist = pairs.select("p_id", "t_id", G.col(G.point_distance(target_geom, "p_x", "p_y")).alias("distance"))
+        gap_x = F.greatest(F.col("t_x0") - F.col("p_x"), F.col("p_x") - F.col("t_x1"), F.lit(0.0))
+        gap_y = F.greatest(F.col("t_y0") - F.col("p_y"), F.col("p_y") - F.col("t_y1"), F.lit(0.0))
+        bound = F.hypot(F.get(F.col(f"{target_geom}.xs"), 0) - F.col("p_x"), F.get(F.col(f"{target_geom}.ys"), 0) - F.col("p_y"))
+        pairs = pairs.withColumn("_low", F.hypot(gap_x, gap_y)).withColumn("_high", bound)
+        kth = Window.partitionBy("p_id").orderBy("_high")
+        cut = pairs.withColumn("_kth", F.nth_value("_high", k).over(kth.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        pruned = cut.where(F.col("_kth").isNull() | (F.col("_low") <= F.col("_kth")))
+        dist = pruned.select("p_id", "t_id", G.col(G.point_distance(target_geom, "p_x", "p_y")).alias("distance"))
         w = Window.partitionBy("p_id").orderBy("distance", "t_id")
         ranked = dist.where(F.col("distance").isNotNull()).withColumn("rank", F.row_number().over(w)).where(
             F.col("rank") <= k
@@ -380,7 +403,7 @@ def nearest_water_to_place(spark: SparkSession, source: str) -> DataFrame:
     """Each published place with its nearest published water feature and the distance."""
     pts = latest_place_points(published(spark, source, "places"))
     water = _features(published(spark, source, "water"), "t_")
-    near = _nearest_rounds(spark, pts, water, "t_g", 1, 0.05)
+    near = _nearest_rounds(spark, pts, water, "t_g", 1)
     return near.select(F.col("p_id").alias("place_id"), F.col("t_id").alias("water_id"), "distance")
 
 
@@ -406,7 +429,7 @@ def knn_places_for_point_searches(spark: SparkSession, source: str, k: int = 10)
         F.col("t_x").alias("t_x1"),
         F.col("t_y").alias("t_y1"),
     )
-    near = _nearest_rounds(spark, searches, targets, "t_g", k, 0.01)
+    near = _nearest_rounds(spark, searches, targets, "t_g", k)
     return near.select(
         F.col("p_id").alias("query_id"), F.col("rank").cast("int").alias("rank"), F.col("t_id").alias("place_id"), "distance"
     )
