@@ -109,6 +109,33 @@ def geohash_index(spark: SparkSession, source: str, precision: int = 7) -> DataF
     return inside.select(F.col("p_id").alias("id"), geohash(F.col("p_x"), F.col("p_y"), precision).alias("geohash"))
 
 
+BUILDING_HEIGHT_STATS_SQL = """
+SELECT class, count(*) AS buildings,
+       count(CASE WHEN NOT isnan(height) THEN height END) AS with_height,
+       min(CASE WHEN NOT isnan(height) THEN height END) AS lowest,
+       max(CASE WHEN NOT isnan(height) THEN height END) AS highest,
+       avg(CASE WHEN NOT isnan(height) THEN height END) AS mean_height
+FROM buildings GROUP BY class
+"""
+
+BRAND_PRESENCE_SQL = """
+SELECT brand.wikidata AS wikidata, upper(trim(addresses[1].country)) AS country, count(DISTINCT id) AS places
+FROM places WHERE brand.wikidata IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_DENSE_CELLS_SQL = """
+WITH c AS (
+  SELECT id, floor((CAST(bbox.xmin AS DOUBLE) + CAST(bbox.xmax AS DOUBLE)) / 2 * 100) AS cx,
+             floor((CAST(bbox.ymin AS DOUBLE) + CAST(bbox.ymax AS DOUBLE)) / 2 * 100) AS cy
+  FROM buildings
+  WHERE bbox.xmin IS NOT NULL AND bbox.ymin IS NOT NULL AND bbox.xmax IS NOT NULL AND bbox.ymax IS NOT NULL
+    AND NOT isnan(bbox.xmin) AND NOT isnan(bbox.ymin) AND NOT isnan(bbox.xmax) AND NOT isnan(bbox.ymax)
+), g AS (SELECT CAST(cx AS BIGINT) AS cell_x, CAST(cy AS BIGINT) AS cell_y, count(DISTINCT id) AS buildings FROM c GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY buildings DESC, cell_x, cell_y) AS INTEGER) AS rank, cell_x, cell_y, buildings
+FROM g ORDER BY buildings DESC, cell_x, cell_y LIMIT 20
+"""
+
+
 def building_height_stats_by_class(spark: SparkSession, source: str) -> DataFrame:
     """Rows, rows with a height, and lowest, highest and mean height per building class."""
     b = raw(spark, source, "buildings")

@@ -12,6 +12,24 @@ from tessera.plans.common import geom_literal, latest_rows, published, raw, with
 from tessera.schemas import DEFAULT_REGION, SRID
 
 
+# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+FLATTEN_BBOX_SQL = """
+SELECT id, version,
+       CAST(bbox.xmin AS DOUBLE) AS xmin, CAST(bbox.ymin AS DOUBLE) AS ymin,
+       CAST(bbox.xmax AS DOUBLE) AS xmax, CAST(bbox.ymax AS DOUBLE) AS ymax
+FROM places
+"""
+
+BBOX_OVERLAP_FILTER_SQL = """
+SELECT id, version,
+       CAST(bbox.xmin AS DOUBLE) AS xmin, CAST(bbox.ymin AS DOUBLE) AS ymin,
+       CAST(bbox.xmax AS DOUBLE) AS xmax, CAST(bbox.ymax AS DOUBLE) AS ymax
+FROM buildings
+WHERE CAST(bbox.xmax AS DOUBLE) >= -10 AND CAST(bbox.xmin AS DOUBLE) <= 30
+  AND CAST(bbox.ymax AS DOUBLE) >= 35 AND CAST(bbox.ymin AS DOUBLE) <= 65
+"""
+
+
 def flatten_bbox(spark: SparkSession, source: str) -> DataFrame:
     """Every place with its four box fields as top-level doubles (no filter)."""
     return raw(spark, source, "places").select("id", "version", *I.flatten_bbox())
