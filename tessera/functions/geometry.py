@@ -132,7 +132,7 @@ def covers_point(g: str, px: str, py: str) -> str:
         f"exists(sequence(0, {_part_count(g)} - 1), {p} -> "
         f"size(filter({g}.edges, {e2} -> {e2}.part = {p} AND {_crosses_ray(e2, px, py)})) % 2 = 1)"
     )
-    hit = f"CASE WHEN {is_polygonal(g)} THEN ({on_edge} OR {inside}) ELSE ({on_edge} OR {on_vertex}) END"
+    hit = f"CASE WHEN {is_polygonal(g)} THEN ({inside} OR {on_edge}) ELSE ({on_edge} OR {on_vertex}) END"
     return f"({usable(g)} AND {px} IS NOT NULL AND {py} IS NOT NULL AND coalesce({hit}, false))"
 
 
