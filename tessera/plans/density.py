@@ -21,6 +21,19 @@ def _centre(df: DataFrame) -> DataFrame:
     return df.where(ok).select("id", ((b[0] + b[2]) / 2).alias("cx"), ((b[1] + b[3]) / 2).alias("cy"))
 
 
+SPATIAL_GRID_DENSITY_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{t}' AS table_name, CAST(floor((CAST(bbox.xmin AS DOUBLE) + CAST(bbox.xmax AS DOUBLE)) / 2) AS INTEGER) AS cell_x,
+       CAST(floor((CAST(bbox.ymin AS DOUBLE) + CAST(bbox.ymax AS DOUBLE)) / 2) AS INTEGER) AS cell_y,
+       count(DISTINCT id) AS features
+FROM {t}
+WHERE bbox.xmin IS NOT NULL AND bbox.ymin IS NOT NULL AND bbox.xmax IS NOT NULL AND bbox.ymax IS NOT NULL
+  AND NOT isnan(bbox.xmin) AND NOT isnan(bbox.ymin) AND NOT isnan(bbox.xmax) AND NOT isnan(bbox.ymax)
+GROUP BY 1, 2, 3"""
+    for t in TABLE_NAMES
+)
+
+
 def spatial_grid_density(spark: SparkSession, source: str) -> DataFrame:
     """Distinct features per one-degree cell of their box centre, per table."""
     frames = []
