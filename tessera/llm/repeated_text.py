@@ -226,59 +226,58 @@ def repeated_runs(docs: DataFrame, length: int = 200, bucket_bytes: int = BUCKET
     return whole.unionByName(compared.filter("open IS NULL").drop("open")).unionByName(across)
 
 
-def _cut(batches):
-    for batch in batches:
-        texts = batch.column("text").cast(pa.large_binary()).fill_null(b"")
-        kept, removed, count = [], [], []
-        for text, runs in zip(texts, batch.column("runs"), strict=True):
-            text, parts, end, gone, n = text.as_py(), [], 0, 0, 0
-            last = 0
-            for run in sorted((r["first"], r["first"] + r["size"]) for r in runs.as_py() or ()):
-                if run[0] > end or n == 0:
-                    parts.append(text[last : run[0]])
-                    n, gone, last, end = n + 1, gone + run[1] - run[0], run[1], run[1]
-                elif run[1] > end:
-                    gone, last, end = gone + run[1] - end, run[1], run[1]
-            parts.append(text[last:])
-            kept.append(b"".join(parts))
-            removed.append(gone)
-            count.append(n)
-        yield pa.record_batch(
-            [
-                batch.column("doc_id"),
-                batch.column("text_key"),
-                pc.binary_length(texts),
-                pa.array(removed, pa.int64()),
-                pa.array(count, pa.int64()),
-                pa.array(kept, pa.binary()),
-            ],
-            ["doc_id", "text_key", "n_bytes", "n_removed", "n_spans", "kept"],
-        )
+def _without(text: bytes, runs: list[dict]) -> tuple[bytes, int, int]:
+    """``text`` without the runs, the bytes that are gone, and the number of maximal runs."""
+    merged: list[list[int]] = []
+    for begin, end in sorted((r["first"], r["first"] + r["size"]) for r in runs):
+        if merged and begin <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([begin, end])
+    bounds = [0, *(x for run in merged for x in run), len(text)]
+    kept = b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True))
+    return kept, len(text) - len(kept), len(merged)
+
+
+def _cut(names: list[str]):
+    def rows(batches):
+        for batch in batches:
+            texts = batch.column(0).cast(pa.large_binary()).fill_null(b"")
+            found = [_without(t.as_py(), r.as_py() or []) for t, r in zip(texts, batch.column(1), strict=True)]
+            sizes = [pa.array([x[i] for x in found], pa.int64()) for i in (1, 2)]
+            columns = [pc.binary_length(texts).cast(pa.int64()), *sizes, pa.array([x[0] for x in found], pa.binary())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], *columns], names)
+
+    return rows
+
+
+_RESULTS = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept": "binary"}
 
 
 def remove_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
     """Cut every byte that a repeated ``length``-byte string covers from all texts.
 
-    ``docs`` needs doc_id and text; other columns are ignored.  Returns one row
-    per input row: doc_id, text_key, n_bytes, n_removed, n_spans (maximal removed
-    runs) and kept, the remaining bytes, which may end within a character.  Null
-    texts count as empty and stay empty.  A row that is repeated is a copy of
-    itself, so its text goes in both places.
+    ``docs`` needs doc_id and text.  Returns its rows and columns, without text
+    and with n_bytes, n_removed, n_spans (maximal removed runs) and kept, the
+    remaining bytes, which may begin or end within a character; columns that have
+    these names already are replaced.  Null texts count as empty.  A row that is
+    repeated is a copy of itself, so its text goes in both places.
     """
     runs = (
         repeated_runs(docs, length)
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_list(F.struct("first", "size")).alias("runs"))
-        .select(F.col("doc_id").alias("run_id"), F.col("text_key").alias("run_key"), "runs")
-    )
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key("text").alias("text_key"), "text")
-    found = texts.join(runs, texts.text_key.eqNullSafe(runs.run_key) & texts.doc_id.eqNullSafe(runs.run_id), "left")
-    return found.select("doc_id", "text_key", "text", "runs").mapInArrow(
-        _cut, "doc_id long, text_key long, n_bytes long, n_removed long, n_spans long, kept binary"
+        .agg(F.collect_list(F.struct("first", "size")).alias("_runs"))
+        .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_runs")
     )
+    kept = [c for c in docs.columns if c != "text" and c not in _RESULTS]
+    own = [F.col(f"`{c}`") for c in kept]
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_key("text") == F.col("_key"))
+    found = docs.select("text", *own).join(runs, same, "left").select("text", "_runs", *own)
+    schema = found.select(*own, *(F.lit(None).cast(kind).alias(c) for c, kind in _RESULTS.items())).schema
+    return found.mapInArrow(_cut([*kept, *_RESULTS]), schema)
 
 
 def repeated_text_removal(spark, source: str) -> DataFrame:
     """What removing repeated 200-byte strings takes from every document, as digests."""
-    cut = remove_repeated_text(spark.read.parquet(f"{source}/documents.parquet"))
+    cut = remove_repeated_text(spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
