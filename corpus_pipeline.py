@@ -33,9 +33,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source: str) ->
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """All documents without the 200-byte strings that occur more than once."""
     cut = repeated_text.remove_repeated_text(docs)
-    # A cut may leave part of a character at either side.
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.decode("kept", F.lit("UTF-8")), "�", ""))
-    cut = cut.withColumn("text", F.coalesce(text, F.col("kept").cast("string")))
+    # A cut may leave part of a character at either side; such parts go, with other marks of damage.
+    text = F.col("kept").cast("string")
+    whole = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, whole).otherwise(text))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
