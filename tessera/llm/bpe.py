@@ -272,7 +272,7 @@ class Tokenizer:
 _tokenizers: dict[int, Tokenizer] = {}
 
 
-def _of_worker(shared) -> Tokenizer:
+def tokenizertokenizer_of_worker(shared) -> Tokenizer:
     """One tokenizer for each worker process, kept from task to task with its words."""
     definition = shared.value
     key = hash(definition)
@@ -292,7 +292,7 @@ def _encoded(shared, kept: list[str]):
     """Batches of the text and further columns as batches of these columns and the tokens."""
 
     def rows(batches):
-        tokenizer = _of_worker(shared)
+        tokenizer = tokenizer_of_worker(shared)
         for batch in batches:
             for first, last, ids, bounds in tokenizer.encode_batch(batch.column(0)):
                 tokens = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
@@ -306,7 +306,7 @@ def _decoded(shared, kept: list[str]):
     """Batches of the tokens (last) and further columns as batches of these columns and the text."""
 
     def rows(batches):
-        tokenizer = _of_worker(shared)
+        tokenizer = tokenizer_of_worker(shared)
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
@@ -351,7 +351,7 @@ def document_tokens(spark: SparkSession, source: str) -> DataFrame:
     shared = broadcast(docs, definition)
 
     def digests(batches):
-        tokenizer = _of_worker(shared)
+        tokenizer = tokenizer_of_worker(shared)
         names = list(map(str, range(max(tokenizer.bytes) + 1)))
         for batch in _encoded(shared, ["doc_id"])(batches):
             rows = []
