@@ -272,7 +272,7 @@ class Tokenizer:
 _tokenizers: dict[int, Tokenizer] = {}
 
 
-def tokenizertokenizer_of_worker(shared) -> Tokenizer:
+def tokenizer_of_worker(shared) -> Tokenizer:
     """One tokenizer for each worker process, kept from task to task with its words."""
     definition = shared.value
     key = hash(definition)
