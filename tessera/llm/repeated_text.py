@@ -211,7 +211,7 @@ def repeated_runs(docs: DataFrame, length: int = 200, bucket_bytes: int = BUCKET
     )
     compared = (
         segments.filter("piece IS NOT NULL")
-        .repartitionByRange("leading", "anchor", "segment")
+        .repartitionByRange("leading", "anchor", "segment", "text_key", "doc_id")
         .sortWithinPartitions("leading", "anchor")
         .mapInArrow(_sorted_buckets(length, bucket_bytes), _RUN)
         .checkpoint()
