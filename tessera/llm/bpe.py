@@ -15,6 +15,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ CACHED_WORDS = 800_000
 CACHED_PAIRS = 1_000_000
 _WORDS_BYTES = 1 << 20  # texts whose new words are encoded together
 _NONE = (1 << 20) - 1
+_NEVER = 1 << 60
 
 LETTER, NUMBER, SPACE, SIGN = range(4)
 _WHITE = {*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000}
@@ -51,6 +53,46 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Places:
+    """Numbers hashes in the order in which they are added; an open table with vectorised probes."""
+
+    def __init__(self, most: int):
+        self.used = 0
+        self._resize(2 * most)
+
+    def _resize(self, least: int) -> None:
+        self.mask = np.uint64((1 << least.bit_length()) - 1)
+        self.hashes = np.zeros(int(self.mask) + 1, np.uint64)
+        self.places = np.full(int(self.mask) + 1, -1, np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash, or -1."""
+        found, left, slot = np.full(len(hashes), -1, np.int64), np.arange(len(hashes)), hashes & self.mask
+        while len(left):
+            there, place = self.hashes[slot], self.places[slot]
+            same = there == hashes[left]
+            found[left[same]] = place[same]
+            on = ~same & (place >= 0)
+            left, slot = left[on], (slot[on] + np.uint64(1)) & self.mask
+        return found
+
+    def add(self, hashes: np.ndarray) -> None:
+        """Add distinct hashes that are not in the table."""
+        if 2 * (self.used + len(hashes)) > len(self.hashes):
+            if self.used:
+                raise ValueError("the table is full")
+            self._resize(2 * len(hashes))
+        numbers = np.arange(self.used, self.used + len(hashes), dtype=np.int32)
+        left, slot = np.arange(len(hashes)), hashes & self.mask
+        while len(left):
+            free = self.places[slot] < 0
+            self.places[slot[free]] = numbers[left[free]]
+            own = self.places[slot] == numbers[left]  # of several for one slot, the last has it
+            self.hashes[slot[own]] = hashes[left[own]]
+            left, slot = left[~own], (slot[~own] + np.uint64(1)) & self.mask
+        self.used += len(hashes)
+
+
 class Tokenizer:
     """Encodes and decodes with the vocabulary of a ``tokenizers`` JSON file."""
 
@@ -65,25 +107,35 @@ class Tokenizer:
         }
         self.bytes = {i: token for token, i in (self.ids | self.special).items()}
         merges = (m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"])
-        self.ranks = {tuple(bytes(alphabet[c] for c in part) for part in pair): rank for rank, pair in enumerate(merges)}
+        # What each token is merged from, and the rank of each pair of tokens.
+        self.ranks: dict[int, int] = {}
+        self.parts: dict[int, tuple[int, int, int]] = {}
+        for rank, pair in enumerate(merges):
+            left, right = (bytes(alphabet[c] for c in part) for part in pair)
+            first, second = self.ids[left], self.ids[right]
+            self.ranks[first << 20 | second] = rank
+            self.parts.setdefault(self.ids[left + right], (first, second, rank))
+        self.edges: dict[int, tuple] = {}
         self.kinds = _character_kinds()
         self.apart: dict[int, bool] = {}
         self._link_tokens()
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = Places(CACHED_WORDS)
         self.flat, self.begin = np.zeros(1 << 16, np.int32), np.zeros(CACHED_WORDS + 1, np.int64)
 
-    def _merged(self, text: bytes) -> list[bytes]:
-        """Plain merging: always the pair of the lowest rank, from the left."""
-        parts = [text[i : i + 1] for i in range(len(text))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, 1 << 60), i) for i, pair in enumerate(zip(parts, parts[1:], strict=False)))
-            if rank == 1 << 60:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+    def _edge(self, token: int, side: int) -> tuple[list[int], list[int]]:
+        """The parts at one side of a token while it is merged, and when each is merged further."""
+        key = token << 1 | side
+        if key not in self.edges:
+            found, until = [token], [_NEVER]
+            while token in self.parts:
+                until.append(self.parts[token][2])
+                token = self.parts[token][side]
+                found.append(token)
+            self.edges[key] = found[::-1], until[::-1]
+        return self.edges[key]
 
     def _link_tokens(self) -> None:
         """For every string that begins a token: the tokens that end it, and where a next byte leads."""
@@ -114,12 +166,37 @@ class Tokenizer:
             at = self.shorter[at]
         return found or 0
 
+    def _meet(self, left: int, right: int, before: int) -> bool:
+        """Whether merging joins parts of two neighbouring tokens at a rank below ``before``.
+
+        A pair is learned after its parts, so ranks tell the order of all merges.
+        Of equal pairs the left one is merged first.
+        """
+        (a, a_until), (b, b_until), i, j = self._edge(left, 1), self._edge(right, 0), 0, 0
+        while True:
+            rank = self.ranks.get(a[i] << 20 | b[j], _NEVER)
+            if rank < before and rank < a_until[i] and rank <= b_until[j]:
+                return True
+            if a_until[i] == b_until[j] == _NEVER:
+                return False
+            if a_until[i] <= b_until[j]:
+                i += 1
+            else:
+                j += 1
+
+    def _stays_whole(self, token: int) -> bool:
+        """Whether merging the bytes of a token gives the token."""
+        if token not in self.parts:
+            return True
+        left, right, rank = self.parts[token]
+        return self._stays_whole(left) and self._stays_whole(right) and not self._meet(left, right, rank)
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging leaves two neighbouring tokens as they are; no token is to the left of a word."""
         if len(self.apart) >= CACHED_PAIRS:
             self.apart.clear()
-        parts = ([] if left == _NONE else [self.bytes[left]]) + [self.bytes[right]]
-        found = self.apart[left << 20 | right] = self._merged(b"".join(parts)) == parts
+        found = self._stays_whole(right) and (left == _NONE or not self._meet(left, right, _NEVER))
+        self.apart[left << 20 | right] = found
         return found
 
     def encode_words(self, words: list[bytes]) -> Iterator[list[int]]:
@@ -236,29 +313,32 @@ class Tokenizer:
 
     def _lookup(self, text: bytes, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, special: dict[int, int]) -> np.ndarray:
         """Place of each word's ids in the cache, encoding those that are new."""
-        keys = hashes.tolist()
-        which = list(map(self.known.get, keys))
-        new: dict[int, int] = {keys[i]: i for i, place in enumerate(which) if place is None}
-        if not new:
-            return np.array(which, np.int64)
-        if len(self.known) + len(new) > CACHED_WORDS:
+        which = self.known.find(hashes)
+        new = np.flatnonzero(which < 0)
+        if not len(new):
+            return which
+        fresh, first = np.unique(hashes[new], return_index=True)
+        if self.known.used + len(fresh) > CACHED_WORDS:
             self._forget()
-            new = dict(zip(keys, range(len(keys)), strict=True))
-            if len(new) >= len(self.begin):
-                self.begin = np.zeros(len(new) + 1, np.int64)
-        words = sorted((text[starts[i] : ends[i]], key, int(starts[i])) for key, i in new.items())
-        plain = [w for w in words if w[2] not in special]
-        encoded = list(zip(plain, self.encode_words([w[0] for w in plain]), strict=True))
-        encoded += [(w, [special[w[2]]]) for w in words if w[2] in special]
-        at = len(self.known)
-        fresh = np.array([i for _, ids in encoded for i in ids], np.int32)
-        used = int(self.begin[at])
-        if used + len(fresh) > len(self.flat):
-            self.flat = np.concatenate((self.flat, np.zeros(len(self.flat) + len(fresh), np.int32)))
-        self.flat[used : used + len(fresh)] = fresh
-        self.begin[at + 1 : at + 1 + len(encoded)] = used + np.cumsum([len(ids) for _, ids in encoded])
-        self.known.update((w[1], at + i) for i, (w, _) in enumerate(encoded))
-        return np.array(list(map(self.known.__getitem__, keys)), np.int64)
+            new = np.arange(len(hashes))
+            fresh, first = np.unique(hashes, return_index=True)
+        begin, end = (x[new[first]].tolist() for x in (starts, ends))
+        words = [text[a:b] for a, b in zip(begin, end, strict=True)]
+        order = sorted((i for i in range(len(words)) if begin[i] not in special), key=words.__getitem__)
+        encoded = list(self.encode_words([words[i] for i in order]))
+        others = [i for i in range(len(words)) if begin[i] in special] if special else []
+        encoded += [[special[begin[i]]] for i in others]
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        at, used = self.known.used, int(self.begin[self.known.used])
+        if used + len(ids) > len(self.flat):
+            self.flat = np.concatenate((self.flat, np.zeros(len(self.flat) + len(ids), np.int32)))
+        if at + len(encoded) >= len(self.begin):
+            self.begin = np.concatenate((self.begin, np.zeros(len(encoded), np.int64)))
+        self.flat[used : used + len(ids)] = ids
+        self.begin[at + 1 : at + 1 + len(encoded)] = used + np.cumsum(list(map(len, encoded)))
+        self.known.add(fresh[order + others])
+        which[new] = self.known.find(hashes[new])
+        return which
 
     def encode_batch(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """First and last row, token ids and their bounds, for a few texts at a time."""
