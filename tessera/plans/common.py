@@ -39,24 +39,6 @@ def point_xy(g: Column) -> tuple[Column, Column]:
     return F.when(ok, F.get(g["xs"], 0)), F.when(ok, F.get(g["ys"], 0))
 
 
-def latest_points(df: DataFrame, id_col: str = "id") -> DataFrame:
-    """One row per id: the point of its highest-version row, when readable.
-
-    Ties between rows of equal version are broken arbitrarily.  Ids whose
-    chosen row has no readable, non-empty point are left out.
-    """
-    g = wkb.decode(F.st_asbinary(F.col("geometry")) if df.schema["geometry"].dataType.simpleString().startswith("geometry") else F.col("geometry"))
-    pts = df.select(F.col(id_col).alias("id"), "version", g.alias("g"))
-    x, y = point_xy(F.col("g"))
-    pts = pts.select("id", "version", x.alias("x"), y.alias("y"))
-    best = pts.groupBy("id").agg(
-        F.max_by(F.struct("x", "y"), F.coalesce(F.col("version"), F.lit(-(2**31)))).alias("p")
-    )
-    return best.select("id", F.col("p.x").alias("x"), F.col("p.y").alias("y")).where(
-        F.col("x").isNotNull() & F.col("y").isNotNull()
-    )
-
-
 def latest_rows(df: DataFrame, id_col: str = "id") -> DataFrame:
     """One row per id: its highest-version row (ties broken arbitrarily)."""
     cols = df.columns

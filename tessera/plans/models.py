@@ -81,7 +81,7 @@ def building_height_model(spark: SparkSession, source: str) -> DataFrame:
             StringIndexer(inputCol="_subtype", outputCol="i_subtype", handleInvalid="keep"),
             StringIndexer(inputCol="_class", outputCol="i_class", handleInvalid="keep"),
             VectorAssembler(inputCols=inputs, outputCol="features"),
-            GBTRegressor(labelCol="height", featuresCol="features", maxIter=40, maxDepth=5, seed=3),
+            GBTRegressor(labelCol="height", featuresCol="features", maxIter=40, maxDepth=5, seed=3, maxBins=256),
         ]
     )
     train = labelled.where(~held_out())
@@ -145,6 +145,11 @@ def building_class_model(spark: SparkSession, source: str) -> DataFrame:
     return back.transform(model.transform(unlabelled)).select("id", "predicted_class")
 
 
+def _hashed_words(categories: int) -> int:
+    """Word features of a model that holds a weight for each category and word: 2^24 weights at most."""
+    return 1 << max(8, min(18, ((1 << 24) // max(categories, 1)).bit_length() - 1))
+
+
 def place_category_model(spark: SparkSession, source: str) -> DataFrame:
     """Predicted primary category of every named place without one, from its names."""
     rows = latest_rows(raw(spark, source, "places").select("id", "version", "names", "categories"))
@@ -158,7 +163,7 @@ def place_category_model(spark: SparkSession, source: str) -> DataFrame:
     pipe = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=_hashed_words(len(labels.labels))),
             IDF(inputCol="tf", outputCol="features"),
             NaiveBayes(labelCol="label", featuresCol="features", smoothing=0.5),
         ]

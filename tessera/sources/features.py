@@ -45,6 +45,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file, not a folder or a pattern."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def read_table(spark: SparkSession, root: str, name: str, release: str | None = None) -> DataFrame:
     """Read one source table.
 

@@ -16,18 +16,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.functions.text import fingerprint
 from tessera.plans.changes import CHANGE_TYPES
 from tessera.session import configure, work_dir
-from tessera.sources.features import path_exists
+from tessera.sources.features import is_file, path_exists
 
 
-def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet") and path_exists(spark, path):
-        parent = path.rsplit("/", 1)[0]
-        # a single file: stream the folder holding it, restricted to that file name
-        reader = reader.option("pathGlobFilter", path.rsplit("/", 1)[1])
-        return reader.parquet(parent)
+def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    """A stream of the files of a folder (or pattern of folders), or of one file.
+
+    Files of a backlog are in no order of time.  Without ``files_per_batch`` they
+    form one micro-batch, so none of them is late for another; a limit suits
+    folders where files arrive in about the order of their rows.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if is_file(spark, path):
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
@@ -76,7 +83,7 @@ def run_change_counts(
     checkpoint: str,
     sink: str,
     lateness: str = "4 days",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Process every available change file once, then return the hourly counts so far.
 
@@ -85,7 +92,7 @@ def run_change_counts(
     """
     configure(spark)
     stream = _source(spark, feed, schema, files_per_batch)
-    printed = stream.withColumn("_fp", F.sha2(F.to_json(F.struct(*[F.col(c) for c in stream.columns])), 256))
+    printed = stream.withColumn("_fp", fingerprint(stream))
     t = F.lower(F.trim(F.col("change_type")))
     kind = F.when(t.isin(*CHANGE_TYPES), t).otherwise(F.lit("unknown"))
     counts = (
@@ -123,7 +130,7 @@ def run_search_counts(
     checkpoint: str,
     sink: str,
     lateness: str = "1 hour",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Process every available search-log file once, then return hourly requests per kind."""
     configure(spark)

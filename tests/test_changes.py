@@ -52,3 +52,32 @@ def test_stream_counts_survive_restart(spark, sf):
         spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(f"{landing}/part{k:03d}")
     got = counts.run_change_counts(spark, f"{landing}/*", schema, f"{run}/cp", f"{run}/sink")
     assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_rows_a_microsecond_apart_are_distinct(spark):
+    # made-up rows for the test
+    rows = spark.sql(
+        "SELECT 'a' AS id, 'added' AS change_type, timestamp'2026-06-01 00:00:00.000001' AS change_time "
+        "UNION ALL SELECT 'a', 'added', timestamp'2026-06-01 00:00:00.000002' "
+        "UNION ALL SELECT 'a', 'added', timestamp'2026-06-01 00:00:00.000002'"
+    )
+    assert changes.dedupe_changes(rows).count() == 2
+
+
+def test_streams_count_a_folder_of_unordered_files_like_one_file(spark, sf):
+    run = tempfile.mkdtemp(prefix="run-")
+    for table in ("place_changes", "search_areas"):
+        rows = spark.read.parquet(f"{sf('0.01')}/{table}.parquet")
+        rows.repartition(20).write.parquet(f"{run}/{table}.parquet")
+    for job in (counts.stream_change_counts_by_hour, counts.stream_search_counts):
+        one, many = (sorted(map(tuple, job(spark, source).collect()), key=repr) for source in (sf("0.01"), run))
+        assert one == many and one
+
+
+def test_merged_places_can_be_stored(spark, sf):
+    run = tempfile.mkdtemp(prefix="run-")
+    changes.merge_place_changes(spark, sf("0.01")).write.parquet(f"{run}/merged")
+    merged = spark.read.parquet(f"{run}/merged").select("id").distinct()
+    last = changes.winning_changes(spark.read.parquet(f"{sf('0.01')}/place_changes.parquet"))
+    assert merged.join(last.where("change_type = 'removed'"), "id", "left_semi").isEmpty()
+    assert not merged.join(last.where("change_type = 'added'"), "id", "left_semi").isEmpty()
