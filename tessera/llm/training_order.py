@@ -93,14 +93,18 @@ def write_shards(sequences: DataFrame, folder: str, key: int, per_shard: int = S
 
     ``sequences`` is read more than once and must give the same rows each time.
     """
-    parts = sequences.groupBy("part").agg(F.count("*").alias("n"))
-    before = parts.select("part", F.expr("sum(n) OVER (ORDER BY part) - n").alias("before"))
-    size = parts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # One number for each partition that packed sequences.
+    counts = {row["part"]: row["n"] for row in sequences.groupBy("part").agg(F.count("*").alias("n")).toLocalIterator()}
+    sizes = np.zeros(max(counts, default=-1) + 2, np.int64)
+    for part, n in counts.items():
+        sizes[part + 1] = n
+    before = np.cumsum(sizes)
+    size = int(before[-1])
 
     def placed(batches):
         for batch in batches:
-            slots = permute(batch.column(0).to_numpy(), size, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(slots // per_shard), *batch.columns[1:]], ["slot", "shard", "n_tokens", "tokens"])
+            slots = permute(before[batch.column(0).to_numpy()] + batch.column(1).to_numpy(), size, key)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(slots // per_shard), *batch.columns[2:]], ["slot", "shard", "n_tokens", "tokens"])
 
     def written(batches):
         held, current = [], None
@@ -114,8 +118,7 @@ def write_shards(sequences: DataFrame, folder: str, key: int, per_shard: int = S
         if held:
             yield _stored(folder, held)
 
-    indexed = sequences.join(before, "part").select((F.col("before") + F.col("place")).alias("index"), "n_tokens", "tokens")
-    slots = indexed.mapInArrow(placed, "slot long, shard long, n_tokens int, tokens binary")
+    slots = sequences.select("part", "place", "n_tokens", "tokens").mapInArrow(placed, "slot long, shard long, n_tokens int, tokens binary")
     ordered = slots.repartitionByRange("shard").sortWithinPartitions("slot")
     return ordered.mapInArrow(written, "slot long, shard long, n_tokens int, digest string")
 
