@@ -9,7 +9,10 @@ from tessera.functions import geometry as G
 from tessera.functions.text import name_key
 from tessera.operators import ingest as I
 from tessera.plans.common import geom_literal, latest_rows, published, raw, with_geom
+from tessera.plans.publish import refresh, skipping_scan
 from tessera.schemas import DEFAULT_REGION, SRID
+from tessera.session import work_dir
+from tessera.sources.published import from_storage
 
 
 # Reference SQL (DuckDB dialect) over the raw tables registered as views.
@@ -155,10 +158,17 @@ def intersects(df: DataFrame, query: str, query_box, tolerance: float = 1e-5) ->
     return cand.where(G.col(G.intersects("g", "_q"))).drop("g", "_q")
 
 
+def intersecting_features(spark: SparkSession, target: str, table: str, ring, tolerance: float = 1e-5) -> DataFrame:
+    """Features of a published table that meet the polygon ``ring``, from the files that can hold any."""
+    xs, ys = zip(*ring, strict=True)
+    box = (min(xs), min(ys), max(xs), max(ys))
+    widened = (box[0] - tolerance, box[1] - tolerance, box[2] + tolerance, box[3] + tolerance)
+    near = from_storage(skipping_scan(spark, target, table, widened), table)
+    return intersects(near, geom_literal("Polygon", [ring]), box, tolerance)
+
+
 def intersects_filter(spark: SparkSession, source: str, ring=DEFAULT_QUERY_RING) -> DataFrame:
     """Published water features whose geometry really meets the query polygon."""
-    xs = [p[0] for p in ring]
-    ys = [p[1] for p in ring]
-    box = (min(xs), min(ys), max(xs), max(ys))
-    hits = intersects(published(spark, source, "water"), geom_literal("Polygon", [ring]), box)
-    return hits.select("id", "version")
+    target = work_dir(spark, "intersects")
+    refresh(spark, source, target, tables=("water",))
+    return intersecting_features(spark, target, "water", ring).select("id", "version")

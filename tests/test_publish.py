@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import contracts
 from tessera.operators.ingest import ingest
+from tessera.plans import features
 from tessera.plans import publish as P
 from tessera.schemas import SPECS
 from tessera.sources import published as S
@@ -126,3 +127,25 @@ def test_append_is_idempotent_and_leaves_files(spark, sf):
         assert open(p.replace("file:", ""), "rb").read() == data
     m = S.read_manifest(spark, v)
     assert m.agg(F.sum("row_count")).collect()[0][0] == rows_before + first
+
+
+def test_intersecting_features_open_few_files(spark, sf):
+    folder = tempfile.mkdtemp(prefix="run-")
+    P.refresh(spark, sf("0.1"), folder, tables=("water",), rows_per_file=100)
+    ring = [(4.0, 48.0), (7.0, 48.0), (5.0, 51.0)]
+    found = features.intersecting_features(spark, folder, "water", ring)
+    stored = S.read_published(spark, folder, "water")
+    whole = features.intersects(stored, features.geom_literal("Polygon", [ring]), (4.0, 48.0, 7.0, 51.0))
+    assert 0 < len(found.inputFiles()) < len(stored.inputFiles())
+    rows = sorted(map(tuple, found.select("id", "version").collect()))
+    assert rows == sorted(map(tuple, whole.select("id", "version").collect())) and rows
+
+
+def test_writers_collide_and_views_need_a_namespace(spark, sf, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-")
+    monkeypatch.setattr(P, "register", None)  # would fail if it were called
+    P.refresh(spark, sf("0.001"), folder, tables=("water",))
+    version = S.current_version(spark, folder, "water")
+    monkeypatch.setattr(S, "_commits", lambda *_: [])  # another writer has seen no commit yet
+    with pytest.raises(Exception, match="exist"):
+        S.commit(spark, version)
