@@ -86,8 +86,9 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, clusters:
         F.col("lang").isNotNull() & has_letter("text")
     )
     frequencies = summed_counts(known.select("text"), FEATURES, _document_frequencies)
-    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
-    n = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # The model holds centroids of every language, so their number is small.
+    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    n = sum(sizes.values())
     weights = (np.log((1 + n) / (1 + frequencies)) + 1).astype(np.float32)
 
     def centres(group: pa.Table) -> pa.Table:
@@ -95,11 +96,12 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, clusters:
         found = _centroids(np.concatenate(list(_vectors(texts, weights))), clusters)
         return pa.table({"lang": [group["lang"][0].as_py()] * len(found), "centre": [c.astype(np.float32).tobytes() for c in found]})
 
-    place = F.xxhash64("text")
+    # About twice the bound, so that the ranking sees few rows of a common language.
+    shares = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, 2.0 * per_language / size)))
+    share = shares[F.col("lang")] if sizes else F.lit(1.0)
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
     sample = (
-        known.join(sizes, "lang")
-        # About twice the bound, so that the ranking sees few rows of a common language.
-        .filter(F.pmod(place, F.lit(1 << 20)) * F.col("n") < F.lit(2 * per_language << 20))
+        known.filter(place < share)
         .withColumn("rank", F.expr("row_number() OVER (PARTITION BY lang ORDER BY xxhash64(text), text)"))
         .filter(F.col("rank") <= per_language)
     )
