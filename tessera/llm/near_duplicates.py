@@ -11,6 +11,8 @@ are compared as a whole by breadth-first search: a text that has been reached
 is compared only with those not reached yet, so a group of many copies takes
 about as many comparisons as it has texts.  Groups beyond ``GROUP_TEXTS`` fall
 apart into their bands, and bands beyond it into parts that share some texts.
+That connects most texts of a large class; what is left unconnected in such a
+band is then compared with all of the band, piece by piece, so no link is lost.
 """
 
 from __future__ import annotations
@@ -200,17 +202,26 @@ def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def _groups(members: DataFrame) -> DataFrame:
-    """Which texts (text_key) are to be compared in which group, from their shared bands (text_key, band)."""
+def _linked(members: DataFrame) -> DataFrame:
+    """The members (text_key, band) of bands with several texts, with each band's size and smallest text."""
     smallest = members.groupBy("band").agg(F.min("text_key").alias("other"), F.count("*").alias("in_band"))
-    linked = members.join(smallest.filter("in_band > 1"), "band").checkpoint()
+    return members.join(smallest.filter("in_band > 1"), "band")
+
+
+def _pieces(texts, most: int):
+    """Into how many pieces of at most about ``most`` texts a number of texts falls."""
+    return F.ceil(texts / most).cast("int")
+
+
+def _groups(linked: DataFrame, most: int) -> DataFrame:
+    """Which texts (text_key) are to be compared in which group."""
     parts = connected_components(linked.select("text_key", "other"))
     sizes = parts.groupBy("component").agg(F.count("*").alias("in_part"))
     parts = parts.join(sizes, "component")
-    small = parts.filter(F.col("in_part") <= GROUP_TEXTS).select(F.col("component").alias("group"), F.col("node").alias("text_key"))
+    small = parts.filter(F.col("in_part") <= most).select(F.col("component").alias("group"), F.col("node").alias("text_key"))
     # Bands of large parts; one that is itself too large is dealt out, and some of its texts go everywhere.
-    large = linked.join(parts.filter(F.col("in_part") > GROUP_TEXTS).select(F.col("node").alias("text_key")), "text_key")
-    pieces = F.ceil(F.col("in_band") / GROUP_TEXTS).cast("int")
+    large = linked.join(parts.filter(F.col("in_part") > most).select(F.col("node").alias("text_key")), "text_key")
+    pieces = _pieces(F.col("in_band"), most)
     place = F.xxhash64("text_key", "band")
     everywhere = F.pmod(place, F.col("in_band")) < SHARED_TEXTS
     piece = F.when((pieces > 1) & everywhere, F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(F.pmod(place, pieces).cast("int")))
@@ -218,13 +229,41 @@ def _groups(members: DataFrame) -> DataFrame:
     return small.unionByName(banded.select(F.xxhash64("band", "piece").alias("group"), "text_key"))
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def _open_groups(linked: DataFrame, classes: DataFrame, most: int) -> DataFrame:
+    """Groups in which all texts of a dealt-out band meet that no chain connects so far.
+
+    The band's largest class needs no comparison within itself.  Its texts and the
+    others are cut into pieces of half a group, and every piece of the others
+    meets every piece of the band.  A band that is of one class by now has no group.
+    """
+    dealt = linked.filter(F.col("in_band") > most).select("band", "text_key")
+    dealt = dealt.join(classes.select(F.col("node").alias("text_key"), "component"), "text_key", "left")
+    dealt = dealt.withColumn("component", F.coalesce("component", "text_key"))
+    sizes = dealt.groupBy("band", "component").agg(F.count("*").alias("n"))
+    bands = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n_all"))
+    split = dealt.join(bands.filter("n_main < n_all"), "band")
+    n_main = _pieces(F.col("n_main"), most // 2)
+    n_rest = _pieces(F.col("n_all") - F.col("n_main"), most // 2)
+    place = F.xxhash64("text_key", "band")
+    is_main = F.col("component") == F.col("main")
+    split = split.select(
+        "band",
+        "text_key",
+        F.when(is_main, F.pmod(place, n_main)).otherwise(n_main + F.pmod(place, n_rest)).cast("int").alias("piece"),
+        F.explode(F.when(is_main, F.sequence(n_main, n_main + n_rest - 1)).otherwise(F.sequence(F.lit(0), n_main + n_rest - 1))).alias("with"),
+    )
+    return split.select(F.xxhash64("band", F.least("piece", "with"), F.greatest("piece", "with")).alias("group"), "text_key").distinct()
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, group_texts: int = GROUP_TEXTS) -> DataFrame:
     """The class of near-duplicates of every document, as doc_id and class_id.
 
     ``docs`` needs doc_id and text; other columns are ignored.  Returns one row
     per input row; class_id is the smallest doc_id of the class.  Words are runs
     of letters, digits and characters beyond ASCII, with A-Z lower-cased.  Equal
     texts, also empty ones, are of one class.  A null text is like no other.
+    ``group_texts`` is how many texts a task holds at once; it bounds memory and
+    does not change the result.
     """
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -242,21 +281,29 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         .select("text_key", F.explode("bands").alias("band"))
         .checkpoint()
     )
-    groups = _groups(members).checkpoint()
-    wanted = broadcast(docs, bit_table(groups, "text_key", FILTER_BITS))
-    shingles = (
-        known.mapInArrow(_shingle_rows(wanted), "text_key long, shingles binary")
-        .groupBy("text_key")
-        .agg(F.first("shingles").alias("shingles"))
-    )
-    pairs = (
-        groups.join(shingles, "text_key")
-        .select("group", "text_key", "shingles")
-        .repartition("group")
-        .sortWithinPartitions("group")
-        .mapInArrow(_compared(weights, similarity), "a long, b long")
-    )
-    classes = connected_components(pairs).select(F.col("node").alias("text_key"), "component")
+    linked = _linked(members).checkpoint()
+
+    def compared(groups: DataFrame) -> DataFrame:
+        wanted = broadcast(docs, bit_table(groups, "text_key", FILTER_BITS))
+        shingles = (
+            known.mapInArrow(_shingle_rows(wanted), "text_key long, shingles binary")
+            .groupBy("text_key")
+            .agg(F.first("shingles").alias("shingles"))
+        )
+        return (
+            groups.join(shingles, "text_key")
+            .select("group", "text_key", "shingles")
+            .repartition("group")
+            .sortWithinPartitions("group")
+            .mapInArrow(_compared(weights, similarity), "a long, b long")
+        )
+
+    classes = connected_components(compared(_groups(linked, group_texts).checkpoint()))
+    still_open = _open_groups(linked, classes, group_texts).checkpoint()
+    if not still_open.isEmpty():
+        known_links = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        classes = connected_components(known_links.unionByName(compared(still_open)))
+    classes = classes.select(F.col("node").alias("text_key"), "component")
     ids = texts.select("doc_id", "text_key").join(classes, "text_key", "left")
     ids = ids.select("doc_id", F.coalesce("component", "text_key", F.xxhash64("doc_id")).alias("class"), F.col("text_key").isNull().alias("alone"))
     first = ids.filter("NOT alone").groupBy("class").agg(F.min("doc_id").alias("class_id"))

@@ -92,13 +92,31 @@ def test_near_duplicates_join_copies_and_leave_others_alone(spark, texts):
     assert near_duplicates.near_duplicate_classes(documents(spark, [])).collect() == []
 
 
-def test_large_groups_are_compared_in_parts(spark, monkeypatch):
+def test_parts_of_large_groups_lose_no_link(spark, monkeypatch):
     rng = random.Random(4)
-    start = prose(rng, 200).split()
-    copies = [" ".join([*start[:i], "changed", *start[i + 1 :]]) for i in range(60)]
-    monkeypatch.setattr(near_duplicates, "GROUP_TEXTS", 20)
-    rows = near_duplicates.near_duplicate_classes(documents(spark, copies)).collect()
-    assert {r.class_id for r in rows} == {0}
+    monkeypatch.setattr(near_duplicates, "SHARED_TEXTS", 1)
+    common, chain = prose(rng, 200).split(), []
+    for i in range(60):
+        # Each text is similar to its neighbours only; changes add up along the chain.
+        common[3 * i % 200 : 3 * i % 200 + 2] = [f"{i} other", "words"]
+        chain.append(" ".join(common))
+    whole = near_duplicates.near_duplicate_classes(documents(spark, chain)).collect()
+    parts = near_duplicates.near_duplicate_classes(documents(spark, chain), group_texts=6).collect()
+    assert sorted(whole) == sorted(parts)
+    assert {r.class_id for r in whole} == {0}
+
+
+def test_unconnected_texts_of_a_band_all_meet(spark):
+    bands = [(1, key) for key in range(40)] + [(2, key) for key in range(100, 130)]
+    linked = spark.createDataFrame([(b, k, 40) for b, k in bands], "band long, text_key long, in_band long")
+    classes = [(k, 0) for k in range(25)] + [(k, 100) for k in range(100, 130)]
+    classes = spark.createDataFrame(classes, "node long, component long")
+    groups = collections.defaultdict(set)
+    for r in near_duplicates._open_groups(linked, classes, 10).collect():
+        groups[r.group].add(r.text_key)
+    met = {p for g in groups.values() for p in itertools.combinations(sorted(g), 2)}
+    assert met >= {(a, b) for a, b in itertools.combinations(range(40), 2) if b >= 25}
+    assert all(key < 40 for g in groups.values() for key in g)
 
 
 def test_language_of_held_out_texts(spark):
