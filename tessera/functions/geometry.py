@@ -118,21 +118,24 @@ def _crosses_ray(e: str, px: str, py: str) -> str:
     )
 
 
-def _part_count(g: str) -> str:
-    r = _v("r")
-    return f"coalesce(array_max(transform({g}.rings, {r} -> {r}.part)) + 1, 0)"
+def _let(name: str, value: str, condition: str) -> str:
+    """``condition`` with ``name`` standing for ``value``, which is evaluated once."""
+    return f"exists(array({value}), {name} -> {condition})"
+
+
+def _inside(g: str, px: str, py: str) -> str:
+    """A ray from the point crosses the edges of some part an odd number of times."""
+    c, e, e1, e2 = _v("c"), _v("e"), _v("e"), _v("e")
+    crossed = f"filter({g}.edges, {e} -> {_crosses_ray(e, px, py)})"
+    return _let(c, crossed, f"exists({c}, {e1} -> size(filter({c}, {e2} -> {e2}.part = {e1}.part)) % 2 = 1)")
 
 
 def covers_point(g: str, px: str, py: str) -> str:
     """The point (px, py) lies in or on the geometry."""
-    e1, e2, p, v = _v("e"), _v("e"), _v("p"), _v("v")
+    e1, v = _v("e"), _v("v")
     on_edge = f"exists({g}.edges, {e1} -> {_on_segment(e1, px, py)})"
     on_vertex = f"exists({vertices(g)}, {v} -> {v}.x = {px} AND {v}.y = {py})"
-    inside = (
-        f"exists(sequence(0, {_part_count(g)} - 1), {p} -> "
-        f"size(filter({g}.edges, {e2} -> {e2}.part = {p} AND {_crosses_ray(e2, px, py)})) % 2 = 1)"
-    )
-    hit = f"CASE WHEN {is_polygonal(g)} THEN ({inside} OR {on_edge}) ELSE ({on_edge} OR {on_vertex}) END"
+    hit = f"CASE WHEN {is_polygonal(g)} THEN ({_inside(g, px, py)} OR {on_edge}) ELSE ({on_edge} OR {on_vertex}) END"
     return f"({usable(g)} AND {px} IS NOT NULL AND {py} IS NOT NULL AND coalesce({hit}, false))"
 
 
@@ -161,21 +164,27 @@ def intersects(a: str, b: str) -> str:
     va, vb, e, f, wa, wb = _v("v"), _v("v"), _v("e"), _v("f"), _v("w"), _v("w")
     a_pts = f"exists({vertices(a)}, {va} -> {covers_point(b, f'{va}.x', f'{va}.y')})"
     b_pts = f"exists({vertices(b)}, {vb} -> {covers_point(a, f'{vb}.x', f'{vb}.y')})"
-    ea = f"filter({a}.edges, {e} -> {_box_hits(e, xmin(b), ymin(b), xmax(b), ymax(b))})"
-    eb = f"filter({b}.edges, {f} -> {_box_hits(f, xmin(a), ymin(a), xmax(a), ymax(a))})"
-    e2, f2 = _v("e"), _v("f")
-    crossing = f"exists({ea}, {e2} -> exists({eb}, {f2} -> {segments_intersect(e2, f2)}))"
+    k, near, e2, f2 = _v("k"), _v("near"), _v("e"), _v("f")
+    extent = "named_struct('x0', {0}, 'y0', {1}, 'x1', {2}, 'y1', {3})"
+    extents = (
+        f"named_struct('a', {extent.format(xmin(a), ymin(a), xmax(a), ymax(a))}, "
+        f"'b', {extent.format(xmin(b), ymin(b), xmax(b), ymax(b))})"
+    )
+    ea = f"filter({a}.edges, {e} -> {_box_hits(e, f'{k}.b.x0', f'{k}.b.y0', f'{k}.b.x1', f'{k}.b.y1')})"
+    eb = f"filter({b}.edges, {f} -> {_box_hits(f, f'{k}.a.x0', f'{k}.a.y0', f'{k}.a.x1', f'{k}.a.y1')})"
+    crossing = _let(
+        near,
+        f"named_struct('a', {ea}, 'b', {eb})",
+        f"exists({near}.a, {e2} -> exists({near}.b, {f2} -> {segments_intersect(e2, f2)}))",
+    )
     a_in_b = f"({is_polygonal(b)} AND exists({part_anchors(a)}, {wa} -> {covers_point(b, f'{wa}.x', f'{wa}.y')}))"
     b_in_a = f"({is_polygonal(a)} AND exists({part_anchors(b)}, {wb} -> {covers_point(a, f'{wb}.x', f'{wb}.y')}))"
-    boxes = (
-        f"({xmax(a)} >= {xmin(b)} AND {xmin(a)} <= {xmax(b)} AND "
-        f"{ymax(a)} >= {ymin(b)} AND {ymin(a)} <= {ymax(b)})"
-    )
+    boxes = f"({k}.a.x1 >= {k}.b.x0 AND {k}.a.x0 <= {k}.b.x1 AND {k}.a.y1 >= {k}.b.y0 AND {k}.a.y0 <= {k}.b.y1)"
     test = (
         f"CASE WHEN {is_puntal(a)} THEN {a_pts} WHEN {is_puntal(b)} THEN {b_pts} "
         f"ELSE ({crossing} OR {a_in_b} OR {b_in_a}) END"
     )
-    return f"({usable(a)} AND {usable(b)} AND coalesce({boxes} AND {test}, false))"
+    return f"({usable(a)} AND {usable(b)} AND coalesce({_let(k, extents, f'{boxes} AND {test}')}, false))"
 
 
 def _segment_distance(e: str, px: str, py: str) -> str:
@@ -195,21 +204,42 @@ def point_distance(g: str, px: str, py: str) -> str:
     Points use their vertices; lines and polygons one pass over their
     segments, plus the crossing-parity test for polygon interiors.
     """
-    e, v, p, e2 = _v("e"), _v("v"), _v("p"), _v("e")
+    e, v = _v("e"), _v("v")
     d_edges = f"array_min(transform({g}.edges, {e} -> {_segment_distance(e, px, py)}))"
     d_vertices = f"array_min(transform({vertices(g)}, {v} -> hypot({v}.x - {px}, {v}.y - {py})))"
-    inside = (
-        f"exists(sequence(0, {_part_count(g)} - 1), {p} -> "
-        f"size(filter({g}.edges, {e2} -> {e2}.part = {p} AND {_crosses_ray(e2, px, py)})) % 2 = 1)"
-    )
     return (
         f"CASE WHEN NOT {usable(g)} THEN NULL "
         f"WHEN {is_puntal(g)} THEN {d_vertices} "
-        f"WHEN {is_polygonal(g)} AND {inside} THEN 0D "
+        f"WHEN {is_polygonal(g)} AND {_inside(g, px, py)} THEN 0D "
         f"ELSE {d_edges} END"
     )
 
 
+def strips(g: str, y0: str, y1: str, edges_each: int = 32, most: int = 512) -> str:
+    """The geometry cut into horizontal strips: array of ``struct<low, high, last, part_g>``.
+
+    A strip's ``part_g`` has the edges that reach it, which is all that
+    ``covers_point`` needs for a point of the strip.  Strips hold their lower
+    rim; the last one also holds its upper rim.  Lines and points stay whole.
+    """
+    k, n, s, e = _v("k"), _v("n"), _v("s"), _v("e")
+    count = f"CASE WHEN {is_polygonal(g)} AND {y1} > {y0} THEN least({most}, cast(ceil(size({g}.edges) / {edges_each}) AS int)) ELSE 1 END"
+
+    def rim(i: str) -> str:
+        return f"CASE WHEN {i} = {n} THEN {y1} ELSE {y0} + ({y1} - {y0}) * {i} / {n} END"
+
+    no_points = "cast(array() AS array<double>)"
+    cut = (
+        f"named_struct('low', {s}.low, 'high', {s}.high, 'last', {s}.last, 'part_g', named_struct("
+        f"'kind', {g}.kind, 'readable', {g}.readable, 'empty', {g}.empty, "
+        f"'xs', CASE WHEN {is_polygonal(g)} THEN {no_points} ELSE {g}.xs END, "
+        f"'ys', CASE WHEN {is_polygonal(g)} THEN {no_points} ELSE {g}.ys END, "
+        f"'edges', filter({g}.edges, {e} -> greatest({e}.y1, {e}.y2) >= {s}.low AND least({e}.y1, {e}.y2) <= {s}.high)))"
+    )
+    rims = f"transform(sequence(0, {n} - 1), {k} -> named_struct('low', {rim(k)}, 'high', {rim(f'({k} + 1)')}, 'last', {k} = {n} - 1))"
+    return f"flatten(transform(array({count}), {n} -> transform({rims}, {s} -> {cut})))"
+
+
 def _ring_area2(g: str, r: str) -> str:
     i, acc = _v("i"), _v("acc")
     x0, y0 = f"{g}.xs[{r}.start]", f"{g}.ys[{r}.start]"

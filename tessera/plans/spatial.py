@@ -86,11 +86,23 @@ def _ext(prefix: str) -> list[str]:
     return [f"{prefix}x0", f"{prefix}y0", f"{prefix}x1", f"{prefix}y1"]
 
 
-def points_in_areas(points: DataFrame, areas: DataFrame, area_geom: str, cell: float = CELL) -> DataFrame:
-    """Pairs of points (``p_x``, ``p_y``) and areas (extent ``a_x0..``) where the area covers the point."""
-    pts = _as_point_box(points, "p_")
-    pairs = grid_join(pts, areas, _ext("p_"), _ext("a_"), cell, left_levels=[0])
-    return pairs.where(G.col(G.covers_point(area_geom, "p_x", "p_y")))
+def points_in_areas(
+    points: DataFrame, areas: DataFrame, area_geom: str, cell: float = CELL, area_levels: list[int] | None = None
+) -> DataFrame:
+    """Pairs of points (``p_x``, ``p_y``) and areas (extent ``a_x0..``) where the area covers the point.
+
+    Areas join as horizontal strips, so a pair carries and tests only the edges
+    near the point's height.  The result has no area geometry or extent.
+    """
+    if area_levels is None:
+        area_levels = present_levels(areas, _ext("a_"), cell)
+    kept = [c for c in areas.columns if c not in (area_geom, *_ext("a_"))]
+    cut = areas.select(*kept, "a_x0", "a_x1", F.explode(G.col(G.strips(area_geom, "a_y0", "a_y1"))).alias("a_strip"))
+    cut = cut.withColumns({"a_y0": F.col("a_strip.low"), "a_y1": F.col("a_strip.high")})
+    pairs = grid_join(_as_point_box(points, "p_"), cut, _ext("p_"), _ext("a_"), cell, left_levels=[0], right_levels=area_levels)
+    own = (F.col("p_y") < F.col("a_y1")) | F.col("a_strip.last")
+    hits = pairs.where(own & G.col(G.covers_point("a_strip.part_g", "p_x", "p_y")))
+    return hits.drop("a_strip", *_ext("a_"), *_ext("p_"))
 
 
 def _areas(df: DataFrame, id_col: str = "id", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -307,13 +319,17 @@ def places_within_distance(spark: SparkSession, source: str, radius: float = 0.0
     )
 
 
-def duplicate_place_candidates(spark: SparkSession, source: str, radius: float = 0.001) -> DataFrame:
-    """Pairs of distinct places with the same normalised name lying very close together."""
-    places = raw(spark, source, "places")
+def named_place_points(places: DataFrame) -> DataFrame:
+    """One point per named place (``a_id``, ``a_x``, ``a_y``) with its name's comparison key ``a_key``."""
     pts = latest_place_points(places, prefix="a_", extra=("names",))
-    pts = pts.select("a_id", "a_x", "a_y", name_key(F.col("a_names.primary")).alias("a_key")).where(
+    return pts.select("a_id", "a_x", "a_y", name_key(F.col("a_names.primary")).alias("a_key")).where(
         F.col("a_key").isNotNull()
     )
+
+
+def duplicate_place_candidates(spark: SparkSession, source: str, radius: float = 0.001) -> DataFrame:
+    """Pairs of distinct places with the same normalised name lying very close together."""
+    pts = named_place_points(raw(spark, source, "places"))
     other = pts.select(*[F.col(c).alias("b_" + c[2:]) for c in pts.columns])
     pairs = distance_pairs(pts, other, ["a_x", "a_y"], ["b_x", "b_y"], radius, keys=[("a_key", "b_key")])
     return pairs.where(F.col("a_id") < F.col("b_id")).select(
@@ -351,11 +367,15 @@ def _nearest_rounds(
     most points settle in the first round.  Before the exact distance, a
     candidate is dropped when the distance to its extent already exceeds the
     k-th smallest distance to the candidates' first vertices (an upper
-    bound).  Each round's settled rows are checkpointed, which cuts lineage
-    and survives executor loss.
+    bound).  Candidates travel without geometry, which joins those that are
+    left.  Each round's settled rows are checkpointed, which cuts lineage and
+    survives executor loss.
     """
     ensure_checkpoint_dir(spark)
-    targets = targets.checkpoint()
+    first = [F.get(F.col(f"{target_geom}.{axis}"), 0).alias(f"t_{axis}0") for axis in ("xs", "ys")]
+    targets = targets.select("*", *first, F.monotonically_increasing_id().alias("t_row")).checkpoint()
+    shapes = targets.select("t_row", target_geom)
+    targets = targets.drop(target_geom)
     radius = _start_radius(targets, k)
     pending = points
     settled = []
@@ -372,11 +392,12 @@ def _nearest_rounds(
         pairs = grid_join(boxed, targets, _ext("p_"), _ext("t_"), max(CELL, radius), right_levels=target_levels)
         gap_x = F.greatest(F.col("t_x0") - F.col("p_x"), F.col("p_x") - F.col("t_x1"), F.lit(0.0))
         gap_y = F.greatest(F.col("t_y0") - F.col("p_y"), F.col("p_y") - F.col("t_y1"), F.lit(0.0))
-        bound = F.hypot(F.get(F.col(f"{target_geom}.xs"), 0) - F.col("p_x"), F.get(F.col(f"{target_geom}.ys"), 0) - F.col("p_y"))
+        bound = F.hypot(F.col("t_xs0") - F.col("p_x"), F.col("t_ys0") - F.col("p_y"))
         pairs = pairs.withColumn("_low", F.hypot(gap_x, gap_y)).withColumn("_high", bound)
         kth = Window.partitionBy("p_id").orderBy("_high")
         cut = pairs.withColumn("_kth", F.nth_value("_high", k).over(kth.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
         pruned = cut.where(F.col("_kth").isNull() | (F.col("_low") <= F.col("_kth")))
+        pruned = pruned.select("p_id", "p_x", "p_y", "t_id", "t_row").join(shapes, "t_row")
         dist = pruned.select("p_id", "t_id", G.col(G.point_distance(target_geom, "p_x", "p_y")).alias("distance"))
         w = Window.partitionBy("p_id").orderBy("distance", "t_id")
         ranked = dist.where(F.col("distance").isNotNull()).withColumn("rank", F.row_number().over(w)).where(
@@ -456,8 +477,7 @@ def place_building_match(spark: SparkSession, source: str) -> DataFrame:
     """Each place with the smallest building footprint containing its point."""
     pts = latest_place_points(raw(spark, source, "places"))
     b_raw = raw(spark, source, "buildings")
-    footprints = _areas(b_raw)
-    hits = points_in_areas(pts, footprints, "a_g")
+    hits = points_in_areas(pts, _areas(b_raw), "a_g", area_levels=_box_levels(b_raw))
     best = _smallest(hits, ["p_id"], F.col("a_id"))
     return best.select(F.col("p_id").alias("place_id"), F.col("pick").alias("building_id"))
 
