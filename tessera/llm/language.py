@@ -80,15 +80,18 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, clusters:
     """Learn from the rows of ``labelled`` (text, lang) that have both.
 
     Document frequencies cover all rows.  The centroids come from at most
-    ``per_language`` texts of each language, those with the smallest hashes.
+    ``per_language`` different texts of each language, those with the smallest
+    hashes; copies of a text count once.
     """
     known = labelled.select("text", F.col("lang").cast("string").alias("lang")).filter(
         F.col("lang").isNotNull() & has_letter("text")
     )
     frequencies = summed_counts(known.select("text"), FEATURES, _document_frequencies)
     # The model holds centroids of every language, so their number is small.
-    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
-    n = sum(sizes.values())
+    copies = known.groupBy("lang", F.xxhash64("text").alias("key")).count()
+    found = copies.groupBy("lang").agg(F.sum("count").alias("texts"), F.count("*").alias("different")).collect()
+    sizes = {row["lang"]: row["different"] for row in found}
+    n = sum(row["texts"] for row in found)
     weights = (np.log((1 + n) / (1 + frequencies)) + 1).astype(np.float32)
 
     def centres(group: pa.Table) -> pa.Table:
@@ -102,6 +105,7 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, clusters:
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
     sample = (
         known.filter(place < share)
+        .distinct()
         .withColumn("rank", F.expr("row_number() OVER (PARTITION BY lang ORDER BY xxhash64(text), text)"))
         .filter(F.col("rank") <= per_language)
     )

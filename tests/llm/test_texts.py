@@ -138,6 +138,14 @@ def test_language_of_held_out_texts(spark):
     assert language.identify(foreign, nothing).first().lang_pred == "und"
 
 
+def test_languages_made_of_copies_are_learned(spark):
+    rng = random.Random(9)
+    rows = [(f"x{i}", text) for i in range(8) for text in [prose(rng, 20)] * 60]
+    rows += [("y", text) for text in [prose(rng, 20)] * 60 + [prose(rng, 20) for _ in range(3)]]
+    model = language.fit(spark.createDataFrame(rows, "lang string, text string"), per_language=4)
+    assert collections.Counter(model.languages) == {f"x{i}": 1 for i in range(8)} | {"y": 4}
+
+
 @pytest.fixture(scope="module")
 def definition():
     return bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
