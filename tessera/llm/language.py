@@ -25,6 +25,7 @@ from tessera.llm.filters import broadcast, summed_counts
 FEATURES = 1 << 12
 CLUSTERS = 4
 SAMPLE_PER_LANGUAGE = 1000
+REJECTED = 0.001  # share of the sampled texts that lie too far from the others
 UNDETERMINED = "und"
 _ROWS = 64  # texts whose dense vectors are held at a time
 
@@ -35,7 +36,7 @@ class Model(NamedTuple):
     weights: np.ndarray  # inverse document frequencies
     languages: list[str]  # of each centroid
     centroids: np.ndarray
-    nearest: float  # share of the usual cosine below which a text is rejected
+    nearest: np.ndarray  # for each centroid, share of the usual cosine below which a text is rejected
 
 
 def _counts(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -76,12 +77,29 @@ def _centroids(vectors: np.ndarray, clusters: int) -> np.ndarray:
     return centres
 
 
+def _own_cosines(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Cosine of each text with the nearest centroid of the other texts of its language."""
+    if len(vectors) < 2:
+        return np.zeros(0, np.float32)
+    cosine = vectors @ centres.T
+    own = np.argmax(cosine, axis=1)
+    sizes = np.bincount(own, minlength=len(centres))
+    sums = np.array([vectors[own == k].sum(axis=0) for k in range(len(centres))])
+    inside = (vectors * sums[own]).sum(axis=1)
+    rest = np.sqrt(np.maximum((sums**2).sum(axis=1)[own] - 2 * inside + 1, 1e-12))
+    cosine[np.arange(len(vectors)), own] = np.where(sizes[own] > 1, (inside - 1) / rest, 0)
+    return cosine.max(axis=1)
+
+
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, clusters: int = CLUSTERS) -> Model:
     """Learn from the rows of ``labelled`` (text, lang) that have both.
 
     Document frequencies cover all rows.  The centroids come from at most
     ``per_language`` different texts of each language, those with the smallest
-    hashes; copies of a text count once.
+    hashes; copies of a text count once.  So few of the sampled texts as
+    ``REJECTED`` says would be rejected if the others were the sample.  A language
+    that lies more closely together than all languages do keeps their bound, as
+    its sample may be small.
     """
     known = labelled.select("text", F.col("lang").cast("string").alias("lang")).filter(
         F.col("lang").isNotNull() & has_letter("text")
@@ -96,8 +114,15 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, clusters:
 
     def centres(group: pa.Table) -> pa.Table:
         texts = group["text"].combine_chunks()
-        found = _centroids(np.concatenate(list(_vectors(texts, weights))), clusters)
-        return pa.table({"lang": [group["lang"][0].as_py()] * len(found), "centre": [c.astype(np.float32).tobytes() for c in found]})
+        vectors = np.concatenate(list(_vectors(texts, weights)))
+        found = _centroids(vectors, clusters)
+        cosines = _own_cosines(vectors, found)
+        reached = cosines / usual_cosine(pc.binary_length(texts).to_numpy()[: len(cosines)])
+        return pa.table({
+            "lang": [group["lang"][0].as_py()] * len(found),
+            "centre": [c.astype(np.float32).tobytes() for c in found],
+            "reached": [reached.astype(np.float32).tobytes(), *[b""] * (len(found) - 1)],
+        })
 
     # About twice the bound, so that the ranking sees few rows of a common language.
     shares = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, 2.0 * per_language / size)))
@@ -109,10 +134,13 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, clusters:
         .withColumn("rank", F.expr("row_number() OVER (PARTITION BY lang ORDER BY xxhash64(text), text)"))
         .filter(F.col("rank") <= per_language)
     )
-    rows = sample.select("lang", "text").groupBy("lang").applyInArrow(centres, "lang string, centre binary").collect()
+    rows = sample.select("lang", "text").groupBy("lang").applyInArrow(centres, "lang string, centre binary, reached binary").collect()
     rows.sort(key=lambda r: (r["lang"], r["centre"]))
     matrix = np.array([np.frombuffer(r["centre"], np.float32) for r in rows]).reshape(-1, FEATURES)
-    return Model(weights, [r["lang"] for r in rows], matrix, 0.25)
+    reached = {r["lang"]: np.frombuffer(r["reached"], np.float32) for r in rows if r["reached"]}
+    common = np.quantile(np.concatenate(list(reached.values())), REJECTED) if reached else 0.0
+    bounds = {lang: min(common, np.quantile(own, REJECTED)) for lang, own in reached.items()}
+    return Model(weights, [r["lang"] for r in rows], matrix, np.array([bounds.get(r["lang"], common) for r in rows]))
 
 
 def usual_cosine(n_bytes: np.ndarray) -> np.ndarray:
@@ -143,7 +171,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             top = np.where(readable, np.clip(cosine.max(axis=1, initial=0), 0, 1), 0).astype(float)
             size = np.array(pc.binary_length(batch.column(0).fill_null("")).to_pylist(), float)
             pred = [languages[b] if r else UNDETERMINED for b, r in zip(best.tolist(), readable.tolist(), strict=True)]
-            rejected = ~readable | (top < nearest * usual_cosine(size))
+            rejected = ~readable | (top < (nearest[best] if languages else 0) * usual_cosine(size))
             columns = [pa.array(pred, pa.string()), pa.array(top), pa.array(rejected)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[2:], *columns], [*batch.schema.names[2:], "lang_pred", "lang_score", "lang_rejected"]

@@ -146,6 +146,17 @@ def test_languages_made_of_copies_are_learned(spark):
     assert collections.Counter(model.languages) == {f"x{i}": 1 for i in range(8)} | {"y": 4}
 
 
+@pytest.mark.parametrize("left_out", ["de", "es", "fr"])
+def test_related_language_that_was_not_learned_is_rejected(spark, sf, left_out):
+    docs = spark.read.parquet(f"{sf('0.01')}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = "crc32(string(doc_id)) % 3 = 1"
+    model = language.fit(docs.filter(f"lang <> '{left_out}' AND NOT {held_out}"))
+    found = language.identify(docs.filter(f"lang = '{left_out}' OR {held_out}").filter(language.has_letter("text")), model)
+    rejected = dict(found.groupBy(found.lang == left_out).agg({"lang_rejected": "count_if"}).collect())
+    total = dict(found.groupBy(found.lang == left_out).count().collect())
+    assert rejected[True] > 0.85 * total[True] and rejected[False] < 0.02 * total[False]
+
+
 @pytest.fixture(scope="module")
 def definition():
     return bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
