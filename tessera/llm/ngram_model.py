@@ -1,10 +1,13 @@
-"""Interpolated modified Kneser-Ney bigram model of a corpus, and text scores by it.
+"""Interpolated modified Kneser-Ney n-gram model of a corpus, and text scores by it.
 
-Words and word pairs are counted in Spark and stored as sorted arrays in a folder
+Words and n-grams are counted in Spark and stored as sorted arrays in a folder
 that all workers share.  Workers map the arrays into memory and look up a batch of
-texts at once.  A word's id is its place in the sorted array of word hashes.  Pairs
-are sorted by the first word's id and a scrambled id of the second, and are dealt
-out evenly by the count of the first word, so a frequent word fills many shards.
+texts at once.  A word's id is its place in the sorted array of word hashes.  An
+n-gram is found by a 64-bit hash of its ids, which also deals the n-grams out
+evenly, so those that begin with a frequent word fill no shard alone.
+
+The longest n-grams count how often they occur, as do those at a text's start.  The
+shorter ones count the different words before them.
 """
 
 from __future__ import annotations
@@ -22,10 +25,12 @@ from tessera.llm.files import local_path, read_file, write_file
 from tessera.session import work_dir
 
 SHARD_TOKENS = 1 << 22
-RANGE_BITS = 18  # ids whose statistics share a file
+ORDER = 3  # words in the longest n-grams that documents are scored by
 _BATCH_BYTES = 1 << 22
+_COUNTED_BYTES = 1 << 24  # text whose equal n-grams are added up before they travel
 _END = np.uint64(0xD1B54A32D192ED03)  # stands for a text's end, and for what precedes its first word
-_PACKED = "kind int, shard long, keys binary, counts binary"
+_UNKNOWN = 0xFFFFFFFF  # id of words that training did not see
+_PACKED = "kind string, length int, shard long, ids binary, counts binary"
 
 
 class Model(NamedTuple):
@@ -33,11 +38,9 @@ class Model(NamedTuple):
 
     folder: str
     word_offsets: np.ndarray  # first id of each shard of words
+    shards: int  # of the n-grams of each length
     tokens: int
-    discounts: np.ndarray  # for pairs that occur once, twice and more often
-    word_discounts: np.ndarray  # the same for the number of words before a word
-    preceding: int  # different pairs
-    reserved: float  # share of the lower order that goes to all words alike
+    discounts: np.ndarray  # a row for each length, for n-grams that count once, twice and more often
 
 
 def _save(folder: str, name: str, array: np.ndarray) -> None:
@@ -52,9 +55,9 @@ def _load(folder: str, name: str) -> np.ndarray:
     return np.load(path, mmap_mode="r") if path else np.load(io.BytesIO(read_file(f"{folder}/{name}.npy")))
 
 
-def _tokens(texts: pa.Array):
+def _tokens(texts: pa.Array, limit: int = _BATCH_BYTES):
     """First row, hashes of the tokens and where each text's begin, for some texts at a time."""
-    for large in spans.blocks(texts, _BATCH_BYTES):
+    for large in spans.blocks(texts, limit):
         hashes, sizes = [], []
         for block in spans.blocks(texts.slice(large.first, large.last - large.first)):
             lower = block._replace(data=spans.LOWER[block.data])
@@ -72,23 +75,33 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[new], np.add.reduceat(counts, new) if len(new) else counts
 
 
-def _pack(kind: int, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard; ``shards`` are in order."""
+def _pack(kind: str, length: int, shards: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row for each shard; ``shards`` are in order, and the last axis of the arrays follows them.
+
+    All first bytes of the numbers come first, then all second ones and so on, as
+    the many high bytes of 0 take no room when Spark compresses what it shuffles.
+    """
     numbers, first = np.unique(shards, return_index=True)
-    bounds = [*first.tolist(), len(keys)]
+    bounds = [*first.tolist(), len(shards)]
 
     def cut(array: np.ndarray) -> pa.Array:
-        return pa.array([array[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary())
+        numbers = np.ascontiguousarray(np.atleast_2d(array))
+        parts = numbers.view(np.uint8).reshape(*numbers.shape, numbers.itemsize).transpose(0, 2, 1)
+        return pa.array([parts[..., a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary())
 
     return pa.record_batch(
-        [pa.array([kind] * len(numbers), pa.int32()), pa.array(numbers, pa.int64()), cut(keys), cut(counts.astype(np.uint32))],
-        ["kind", "shard", "keys", "counts"],
+        [pa.array([kind] * len(numbers)), pa.array([length] * len(numbers), pa.int32()), pa.array(numbers, pa.int64()), cut(ids), cut(counts)],
+        ["kind", "length", "shard", "ids", "counts"],
     )
 
 
-def _unpack(rows: pa.Table, dtype=np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (b"".join(x.as_py() for x in rows[name]) for name in ("keys", "counts"))
-    return np.frombuffer(keys, dtype), np.frombuffer(counts, np.uint32).astype(np.int64)
+def _numbers(packed, dtype, rows: int) -> np.ndarray:
+    parts = np.frombuffer(packed, np.uint8).reshape(rows, np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(parts.transpose(0, 2, 1)).view(dtype)[..., 0]
+
+
+def _unpack(column: pa.ChunkedArray, dtype, rows: int = 1) -> np.ndarray:
+    return np.concatenate([_numbers(x.as_buffer(), dtype, rows) for x in column], axis=1)
 
 
 def _word_shard(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -102,42 +115,60 @@ class Words:
         self.offsets = offsets
         self.hashes = [_load(folder, f"words-{i}") for i in range(len(offsets) - 1)]
         self.counts = [_load(folder, f"counts-{i}") for i in range(len(offsets) - 1)]
-        self.before = [_load(folder, f"before-{i}") for i in range(len(offsets) - 1)]
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids (-1 if unknown), counts, and tokens of all words with smaller ids."""
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and counts."""
         distinct, which = np.unique(hashes, return_inverse=True)
-        found = np.zeros((3, len(distinct)), np.int64)
-        found[0] = -1
+        found = np.zeros((2, len(distinct)), np.int64)
+        found[0] = _UNKNOWN
         bounds = np.searchsorted(_word_shard(distinct, len(self.hashes)), np.arange(len(self.hashes) + 1))
         for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
             if a < b and len(self.hashes[i]):
                 at = np.minimum(np.searchsorted(self.hashes[i], distinct[a:b]), len(self.hashes[i]) - 1)
                 known = self.hashes[i][at] == distinct[a:b]
-                found[:, a:b][:, known] = np.array([self.offsets[i] + at, self.counts[i][at], self.before[i][at]])[:, known]
-        return tuple(found[:, which])
+                found[:, a:b][:, known] = np.array([self.offsets[i] + at, self.counts[i][at]])[:, known]
+        return found[0].astype(np.uint32)[which], found[1][which]
 
 
-def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    scrambled = (after.astype(np.uint64) * np.uint64(0x9E3779B1)) & np.uint64(0xFFFFFFFF)
-    return before.astype(np.uint64) << np.uint64(32) | scrambled
+def _extended(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Keys of n-grams with one more word; the key of no word is 0."""
+    mixed = keys * np.uint64(0x9E3779B97F4A7C15) + ids + np.uint64(1)
+    for _ in range(2):
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ mixed >> np.uint64(32)
 
 
-def _second(keys: np.ndarray) -> np.ndarray:
-    """Id of the second word of each pair."""
-    return ((keys & np.uint64(0xFFFFFFFF)) * np.uint64(pow(0x9E3779B1, -1, 1 << 32)) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+def _keys(ids: np.ndarray) -> np.ndarray:
+    """Keys of the n-grams whose first words are in the first row of ``ids``, and so on."""
+    keys = np.zeros(ids.shape[1], np.uint64)
+    for row in ids:
+        keys = _extended(keys, row)
+    return keys
+
+
+def _ngrams(ids: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``order`` words up to each token, a column for each, and how many of them the text has.
+
+    A text's start is its first word, with the id of the end.
+    """
+    place = np.arange(len(ids)) - np.repeat(bounds[:-1], np.diff(bounds))
+    rows = [np.where(place >= back, np.roll(ids, back), ids[-1]) for back in range(order - 1, -1, -1)]
+    return np.array(rows), np.minimum(place + 2, order)
+
 
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, and where in it each distinct key begins."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), ordered[1:] != ordered[:-1])))
 
-def _pairs(words: Words, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Id and count of each token and of the one before it, the pair's key and its place in the corpus."""
-    ids, counts, tokens_before = words.find(hashes)
-    end = [x[-1:] for x in (ids, counts, tokens_before)]  # a text's last token is the end
-    first = [np.concatenate((e, x[:-1])) for e, x in zip(end, (ids, counts, tokens_before), strict=True)]
-    for e, x in zip(end, first, strict=True):
-        x[bounds[:-1]] = e
-    keys = _pair_keys(np.maximum(first[0], 0), np.maximum(ids, 0))
-    place = first[2] + ((keys & np.uint64(0xFFFFFFFF)) * (first[1].astype(np.float64) / 2**32)).astype(np.int64)
-    return ids, counts, first[0], first[1], keys, place
+
+def _save_table(folder: str, name: str, keys: np.ndarray, counts: np.ndarray) -> None:
+    """Sorted keys and a column of counts for each; the few counts from 255 on lie apart."""
+    counts = counts.T.ravel()
+    large = np.flatnonzero(counts >= 255)
+    _save(folder, f"{name}-keys", keys)
+    _save(folder, f"{name}-counts", np.minimum(counts, 255).astype(np.uint8))
+    _save(folder, f"{name}-large", np.array([large, counts[large]], np.int64))
 
 
 def _discounts(n: np.ndarray) -> np.ndarray:
@@ -155,21 +186,22 @@ def _per_level(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.concatenate(([0.0], values))[np.minimum(counts, 3)]
 
 
-def train(texts: DataFrame, folder: str) -> Model:
-    """Count the words and pairs of ``texts`` (one text column) and store the model in ``folder``."""
+def train(texts: DataFrame, folder: str, order: int = 2) -> Model:
+    """Count the n-grams of up to ``order`` words in ``texts`` (one text column) and store the model in ``folder``."""
     name = texts.columns[0]
     size = texts.select(F.coalesce(F.sum(F.octet_length(name)), F.lit(0))).first()[0]
     shards = 1 + size // (8 * SHARD_TOKENS)
+    ngram_shards = 2 * shards
 
     def count_words(batches):
         for batch in batches:
             held = [np.unique(hashes, return_counts=True) for _, hashes, _ in _tokens(batch.column(0))]
             if held:
                 keys, counts = _summed(*(np.concatenate(x) for x in zip(*held, strict=True)))
-                yield _pack(0, _word_shard(keys, shards), keys, counts)
+                yield _pack("words", 1, _word_shard(keys, shards), keys, counts.astype(np.uint32))
 
     def store_words(rows: pa.Table) -> pa.Table:
-        keys, counts = _summed(*_unpack(rows))
+        keys, counts = _summed(_unpack(rows["ids"], np.uint64)[0], _unpack(rows["counts"], np.uint32)[0].astype(np.int64))
         shard = rows["shard"][0].as_py()
         _save(folder, f"words-{shard}", keys)
         _save(folder, f"counts-{shard}", counts)
@@ -182,63 +214,71 @@ def train(texts: DataFrame, folder: str) -> Model:
     for i in np.flatnonzero(sizes[0] == 0):
         _save(folder, f"words-{i}", np.zeros(0, np.uint64))
         _save(folder, f"counts-{i}", np.zeros(0, np.int64))
-    offsets, before = (np.concatenate(([0], np.cumsum(x))) for x in sizes)
-
-    def store_places(batches):
-        for batch in batches:
-            for i in batch.column(0).to_pylist():
-                counts = _load(folder, f"counts-{i}")
-                _save(folder, f"before-{i}", before[i] + np.cumsum(counts) - counts)
-            yield batch
-
-    spark = texts.sparkSession
-    spark.range(shards).mapInArrow(store_places, "id long").write.format("noop").mode("overwrite").save()
-
-    def count_pairs(batches):
+    offsets = np.concatenate(([0], np.cumsum(sizes[0])))
+
+    def packed(ids: np.ndarray, counts: np.ndarray | None = None) -> pa.RecordBatch:
+        """Distinct n-grams with the sums of their counts, or how often they are there."""
+        keys = _keys(ids)
+        by_key, new = _grouped(keys)
+        sums = np.diff(new, append=len(keys)) if counts is None else np.add.reduceat(counts[by_key], new)
+        first = by_key[new]
+        shard = _word_shard(keys[first], ngram_shards)
+        ids = ids[:, first]
+        # Equal first words lie together, which compresses well.
+        near = np.lexsort((*ids[1::-1], shard))
+        return _pack("ngrams", len(ids), shard[near], ids[:, near], sums[near].astype(np.uint32))
+
+    def count_ngrams(batches):
         words = Words(folder, offsets)
         for batch in batches:
-            held = []
-            for _, hashes, bounds in _tokens(batch.column(0)):
-                *_, keys, place = _pairs(words, hashes, bounds)
-                keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                held.append((keys, place[first] // SHARD_TOKENS, counts))
-            if held:
-                keys, shard, counts = (np.concatenate(x) for x in zip(*held, strict=True))
-                order = np.lexsort((keys, shard))
-                yield _pack(0, shard[order], keys[order], counts[order])
-
-    def store_pairs(rows: pa.Table) -> pa.Table:
-        keys, counts = _summed(*_unpack(rows))
-        shard = rows["shard"][0].as_py()
-        _save(folder, f"pairs-{shard}", keys)
-        _save(folder, f"pair-counts-{shard}", counts.astype(np.uint32))
-        parts = [_pack(9, np.zeros(4), np.arange(1, 5, dtype=np.uint32), np.array([(counts == k).sum() for k in range(1, 5)]))]
-        # Kind 0: how many words precede a word; kinds 1 to 3: how many follow it once, twice, more often.
-        followed = (keys >> np.uint64(32)).astype(np.int64)
-        for kind, ids in enumerate([_second(keys), *(followed[np.minimum(counts, 3) == k] for k in (1, 2, 3))]):
-            ids, n = np.unique(ids, return_counts=True)
-            parts.append(_pack(kind, ids >> RANGE_BITS, ids.astype(np.uint32), n))
+            for _, hashes, bounds in _tokens(batch.column(0), _COUNTED_BYTES):
+                ids, reach = _ngrams(words.find(hashes)[0], bounds, order)
+                for length in range(min(2, order), order + 1):
+                    yield packed(ids[order - length :, reach == length])
+
+    def store_ngrams(rows: pa.Table, length: int, shard: int) -> pa.Table:
+        ids, counts = _unpack(rows["ids"], np.uint32, length), _unpack(rows["counts"], np.uint32)[0].astype(np.int64)
+        keys = _keys(ids)
+        by_key, new = _grouped(keys)
+        counts, first = np.add.reduceat(counts[by_key], new), by_key[new]
+        keys, ids = keys[first], ids[:, first]
+        _save_table(folder, f"ngrams-{length}-{shard}", keys, counts[None])
+        often = np.array([[(counts == k).sum() for k in range(1, 5)]], np.int64).T
+        parts = [_pack("often", length, np.array([shard]), np.zeros(1, np.uint64), often)]
+        # What follows each context: all counts, and how many words count once, twice and more often.
+        contexts = _keys(ids[:-1])
+        by_key, new = _grouped(contexts)
+        contexts, counts = contexts[by_key[new]], counts[by_key]
+        follow = np.array([np.add.reduceat(x, new, dtype=np.int64) for x in (counts, counts == 1, counts == 2, counts > 2)])
+        parts.append(_pack("contexts", length, _word_shard(contexts, ngram_shards), contexts, follow))
+        if length > 1:
+            parts.append(packed(ids[1:]))
         return pa.Table.from_batches(parts)
 
-    counted = texts.mapInArrow(count_pairs, _PACKED).groupBy("shard").applyInArrow(store_pairs, _PACKED)
+    def store_contexts(rows: pa.Table, length: int, shard: int) -> pa.Table:
+        keys, follow = _unpack(rows["ids"], np.uint64)[0], _unpack(rows["counts"], np.int64, 4)
+        by_key, new = _grouped(keys)
+        _save_table(folder, f"contexts-{length}-{shard}", keys[by_key[new]], np.add.reduceat(follow[:, by_key], new, axis=1))
+        return rows.slice(0, 0)
+
+    def store(now: int):
+        """Store n-grams of length ``now`` and all contexts, and hand on the other rows."""
+
+        def stored(rows: pa.Table) -> pa.Table:
+            kind, length, shard = (rows[name][0].as_py() for name in ("kind", "length", "shard"))
+            if kind == "contexts":
+                return store_contexts(rows, length, shard)
+            return store_ngrams(rows, length, shard) if (kind, length) == ("ngrams", now) else rows
 
-    def store_statistics(rows: pa.Table) -> pa.Table:
-        kind, shard = rows["kind"][0].as_py(), rows["shard"][0].as_py()
-        ids, counts = _unpack(rows, np.uint32)
-        if kind == 9:
-            sums = np.bincount(ids, counts, 5)[1:].astype(np.int64)
-            return pa.table({"kind": [kind], "n": [sums.tolist()], "total": [0]})
-        sums = np.bincount(ids - np.uint32(shard << RANGE_BITS), counts, 1 << RANGE_BITS).astype(np.uint32)
-        _save(folder, f"statistics-{kind}-{shard}", sums)
-        return pa.table({"kind": [kind], "n": [[*(int((sums == k).sum()) for k in range(1, 5)), int((sums > 2).sum())]], "total": [int(sums.sum())]})
+        return stored
 
-    found = counted.groupBy("kind", "shard").applyInArrow(store_statistics, "kind long, n array<long>, total long").collect()
-    of_pairs = sum((np.array(r["n"]) for r in found if r["kind"] == 9), np.zeros(4, np.int64))
-    of_words = sum((np.array(r["n"]) for r in found if r["kind"] == 0), np.zeros(5, np.int64))
-    preceding = sum(r["total"] for r in found if r["kind"] == 0)
-    lower = _discounts(of_words[:4])
-    reserved = float(lower @ of_words[[0, 1, 4]]) / max(preceding, 1)
-    return Model(folder, offsets, int(before[-1]), _discounts(of_pairs), lower, preceding, reserved)
+    counted = texts.mapInArrow(count_ngrams, _PACKED)
+    for length in range(order, -1, -1):
+        counted = counted.groupBy("kind", "length", "shard").applyInArrow(store(length), _PACKED)
+    often = np.zeros((order, 4), np.int64)
+    for row in counted.select("length", "counts").collect():
+        often[row["length"] - 1] += _numbers(row["counts"], np.int64, 4)[:, 0]
+    return Model(folder, offsets, ngram_shards, int(sizes[1].sum()), np.array([_discounts(n) for n in often]))
 
 
 class Scorer:
@@ -246,55 +286,55 @@ class Scorer:
         self.model = model
         self.words = Words(model.folder, model.word_offsets)
         self.vocabulary = int(model.word_offsets[-1])
-        self.arrays: dict[str, np.ndarray] = {}
+        self.tables: dict[str, tuple[np.ndarray, ...]] = {}
 
-    def _array(self, name: str) -> np.ndarray:
-        """An array of the model, empty where training had nothing to store in it."""
-        if name not in self.arrays:
+    def _table(self, name: str) -> tuple[np.ndarray, ...]:
+        """A table of the model, empty where training had nothing to store in it."""
+        if name not in self.tables:
             try:
-                self.arrays[name] = _load(self.model.folder, name)
+                self.tables[name] = tuple(_load(self.model.folder, f"{name}-{part}") for part in ("keys", "counts", "large"))
             except FileNotFoundError:
-                self.arrays[name] = np.zeros(0, np.uint64)
-        return self.arrays[name]
-
-    def _of_ids(self, kind: int, ids: np.ndarray) -> np.ndarray:
-        distinct, which = np.unique(np.maximum(ids, 0), return_inverse=True)
-        found = np.zeros(len(distinct), np.int64)
-        for shard in np.unique(distinct >> RANGE_BITS).tolist():
-            own = distinct >> RANGE_BITS == shard
-            if len(sums := self._array(f"statistics-{kind}-{shard}")):
-                found[own] = sums[distinct[own] - (shard << RANGE_BITS)]
-        return np.where(ids >= 0, found[which], 0)
-
-    def _pair_counts(self, keys: np.ndarray, place: np.ndarray) -> np.ndarray:
-        order = np.argsort(keys)
-        sorted_keys, shard = keys[order], place[order] // SHARD_TOKENS
-        found = np.zeros(len(keys), np.int64)
-        for i in np.unique(shard).tolist():
-            stored, counts = self._array(f"pairs-{i}"), self._array(f"pair-counts-{i}")
+                self.tables[name] = (np.zeros(0, np.uint64),) * 3
+        return self.tables[name]
+
+    def _find(self, name: str, keys: np.ndarray, columns: int) -> np.ndarray:
+        """The counts stored with each key, a row for each column; 0 for unknown keys."""
+        by_key, new = _grouped(keys)
+        distinct = keys[by_key[new]]
+        found = np.zeros((columns, len(distinct)), np.int64)
+        bounds = np.searchsorted(_word_shard(distinct, self.model.shards), np.arange(self.model.shards + 1))
+        for i in np.flatnonzero(np.diff(bounds)).tolist():
+            stored, counts, large = self._table(f"{name}-{i}")
             if not len(stored):
                 continue
-            own = np.flatnonzero(shard == i)
-            at = np.minimum(np.searchsorted(stored, sorted_keys[own]), len(stored) - 1)
-            found[own] = np.where(stored[at] == sorted_keys[own], counts[at], 0)
-        out = np.empty_like(found)
-        out[order] = found
-        return out
+            own = distinct[bounds[i] : bounds[i + 1]]
+            at = np.minimum(np.searchsorted(stored, own), len(stored) - 1)
+            known = np.flatnonzero(stored[at] == own)
+            places = at[known] * columns + np.arange(columns)[:, None]
+            values = counts[places].astype(np.int64)
+            apart = values == 255
+            values[apart] = large[1][np.searchsorted(large[0], places[apart])]
+            found[:, bounds[i] + known] = values
+        which = np.empty(len(keys), np.int64)
+        which[by_key] = np.repeat(np.arange(len(new)), np.diff(new, append=len(keys)))
+        return found[:, which]
 
     def score(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per text: tokens, known tokens, and log10 probability by smoothed words and by the model."""
         model = self.model
-        ids, counts, before, context, keys, place = _pairs(self.words, hashes, bounds)
-        both = np.flatnonzero((ids >= 0) & (before >= 0))
-        pairs = np.zeros(len(ids), np.int64)
-        if len(both):
-            pairs[both] = self._pair_counts(keys[both], place[both])
-        preceded = self._of_ids(0, ids)
-        lower = (preceded - _per_level(model.word_discounts, preceded)) / max(model.preceding, 1)
-        lower += (model.reserved if model.preceding else 1.0) / (self.vocabulary + 1)
-        taken = sum(d * self._of_ids(kind, before) for kind, d in enumerate(model.discounts, 1))
-        total = np.maximum(context, 1)
-        chance = np.where(context > 0, (pairs - _per_level(model.discounts, pairs) + taken * lower) / total, lower)
+        order = len(model.discounts)
+        words, counts = self.words.find(hashes)
+        ids, reach = _ngrams(words, bounds, order)
+        chance = np.full(len(words), 1 / (self.vocabulary + 1))
+        for length, discounts in enumerate(model.discounts, 1):
+            own = np.flatnonzero(reach >= length)
+            contexts = _keys(ids[order - length : -1, own])
+            total, *follow = self._find(f"contexts-{length}", contexts, 4)
+            seen = np.flatnonzero(total)
+            own, total = own[seen], total[seen]
+            there = self._find(f"ngrams-{length}", _extended(contexts[seen], words[own]), 1)[0]
+            taken = sum(d * n[seen] for d, n in zip(discounts, follow, strict=True))
+            chance[own] = (there - _per_level(discounts, there) + taken * chance[own]) / total
         base = np.log10((counts + 0.1) / (model.tokens + 0.1 * (self.vocabulary + 1)))
         sums = (np.add.reduceat(x, bounds[:-1]) for x in ((counts > 0).astype(np.int64), base, np.log10(chance)))
         return np.diff(bounds), *sums
@@ -327,5 +367,5 @@ def document_scores(spark, source: str) -> DataFrame:
     """Score of every document by a model of nine tenths of them."""
     docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0
-    model = train(docs.filter(~held_out).select("text"), work_dir(spark, "ngrams"))
+    model = train(docs.filter(~held_out).select("text"), work_dir(spark, "ngrams"), ORDER)
     return score(docs.select("doc_id", held_out.alias("held_out"), "text"), model)

@@ -211,6 +211,34 @@ def test_model_equals_plain_formula(spark, tmp_path):
     assert [r.score for r in rows] == pytest.approx(want)
 
 
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_longer_context_equals_plain_formula(spark, tmp_path, order):
+    rng = random.Random(10)
+    texts = [" ".join(rng.choices("abcde", weights=range(1, 6), k=rng.randint(0, 12))) for _ in range(400)]
+
+    def ngrams(text, length):
+        run = ["<", *text.split(), ">"]
+        return [tuple(run[max(0, i - length + 1) : i + 1]) for i in range(1, len(run))]
+
+    counts = {order: collections.Counter(g for t in texts for g in ngrams(t, order) if len(g) == order)}
+    for n in range(order - 1, 0, -1):
+        counts[n] = collections.Counter(g[1:] for g in counts[n + 1])
+        counts[n].update(g for t in texts for g in ngrams(t, n) if n > 1 and g[0] == "<" and len(g) == n)
+    off = {n: [0, *ngram_model._discounts(np.array([sum(c == k for c in own.values()) for k in range(1, 5)]))] for n, own in counts.items()}
+
+    def chance(gram):
+        lower = chance(gram[1:]) if len(gram) > 1 else 1 / 7
+        follow = [c for g, c in counts[len(gram)].items() if g[:-1] == gram[:-1]]
+        d, own = off[len(gram)], counts[len(gram)][gram]
+        return (own - d[min(own, 3)] + sum(d[min(c, 3)] for c in follow) * lower) / sum(follow) if follow else lower
+
+    assert sum(chance(("a", "b", w)[-order:]) for w in "abcde>?") == pytest.approx(1)
+    model = ngram_model.train(spark.createDataFrame([(t,) for t in texts], "text string"), str(tmp_path), order)
+    asked = ["a b c d e", "", "new a b", "e e e e e e", "a"]
+    rows = ngram_model.score(documents(spark, asked), model).orderBy("doc_id").collect()
+    assert [r.score for r in rows] == pytest.approx([sum(np.log10(chance(g)) for g in ngrams(t, order)) for t in asked])
+
+
 def test_permutation_and_shards(spark, texts, definition, tmp_path):
     for size in (1, 2, 3, 7, 1000, 4097):
         assert sorted(training_order.permute(np.arange(size), size, 9).tolist()) == list(range(size))
