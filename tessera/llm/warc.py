@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,32 +45,33 @@ def train_dictionary(payloads: list[bytes], size: int = DICTIONARY_BYTES) -> byt
         return b""
 
 
-def _record_id(page: int) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page}').urn}>"
+def _record_id(page: int | None, digest: str) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page}:{digest}').urn}>"
 
 
 def _fields(lines: dict[str, object]) -> bytes:
     return "".join(f"{name}: {value}\r\n" for name, value in lines.items()).encode() + b"\r\n"
 
 
-def format_record(page: int, url: str | None, digest: str, payload: bytes, refers_to: int | None) -> bytes:
+def format_record(page: int | None, url: str | None, digest: str, payload: bytes, refers_to: int | None) -> bytes:
     """A response record, or a revisit that keeps the HTTP header but not the payload."""
     http = b"HTTP/1.1 200 OK\r\n" + _fields({"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
     body = http if refers_to is not None else http + payload
     fields: dict[str, object] = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": _record_id(page),
+        "WARC-Record-ID": _record_id(page, digest),
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Target-URI": "".join((url or "").split()),
-        "WARC-Page-ID": page,
         "WARC-Payload-Digest": f"sha256:{digest}",
         "WARC-Block-Digest": f"sha256:{hashlib.sha256(body).hexdigest()}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(body),
     }
+    if page is not None:
+        fields["WARC-Page-ID"] = page
     if refers_to is not None:
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        fields["WARC-Refers-To"] = _record_id(refers_to)
+        fields["WARC-Refers-To"] = _record_id(refers_to, digest)
         fields["WARC-Refers-To-Page-ID"] = refers_to
     return b"WARC/1.1\r\n" + _fields(fields) + body + b"\r\n\r\n"
 
@@ -137,22 +139,23 @@ def _archives(folder: str, dictionary: bytes):
         for page in pages:
             yield writer.compress(format_record(*page))
 
-    def write(pages: list[tuple]) -> pa.RecordBatch:
-        # Named for its pages: a task that runs again writes the same files.
-        name = hashlib.sha256(",".join(str(p[0]) for p in pages).encode()).hexdigest()[:24]
+    def write(pages: list[tuple], number: int) -> pa.RecordBatch:
+        # Named for its place and pages: a task that runs again writes the same files, and no other task does.
+        place = [TaskContext.get().partitionId(), number, *((page, digest) for page, _, digest, *_ in pages)]
+        name = hashlib.sha256(repr(place).encode()).hexdigest()[:24]
         return pa.record_batch([pa.array([write_file(folder, f"{name}.warc.zst", frames(pages))])], ["archive"])
 
     def rows(batches):
-        held, size = [], 0
+        held, size, number = [], 0, 0
         for batch in batches:
             for page, url, digest, payload, refers_to in zip(*batch.columns, strict=True):
                 held.append((page.as_py(), url.as_py(), digest.as_py(), payload.as_py(), refers_to.as_py()))
                 size += len(held[-1][3])
                 if size >= ARCHIVE_BYTES:
-                    yield write(held)
-                    held, size = [], 0
+                    yield write(held, number)
+                    held, size, number = [], 0, number + 1
         if held:
-            yield write(held)
+            yield write(held, number)
 
     return rows
 
@@ -161,18 +164,20 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record for every row of ``pages`` (page_id, url, html) and return the archives' names.
 
     Null payloads are empty.  Of equal payloads of at least 100 bytes the one with
-    the smallest page_id is stored.  Other columns are ignored; rows without a
-    page_id are left out.  A repeated row gives a repeated record.
+    the smallest page_id is stored; where none has a page_id, all are.  Other
+    columns are ignored.  A repeated row gives a repeated record.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    rows = pages.filter("page_id IS NOT NULL").select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     sample = rows.select("payload").filter("length(payload) BETWEEN 1 AND 200000").limit(DICTIONARY_PAGES)
     dictionary = train_dictionary([bytes(r["payload"]) for r in sample.toLocalIterator()])
     digests = rows.filter(F.length("payload") >= LEAST_REVISITED).select("page_id", "digest")
     stored = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    revisits = digests.join(stored, "digest").filter("page_id != refers_to").select("page_id", "refers_to").distinct()
-    found = rows.join(revisits, "page_id", "left").select("page_id", "url", "digest", "payload", "refers_to")
+    revisits = digests.join(stored, "digest").filter("refers_to IS NOT NULL AND page_id IS DISTINCT FROM refers_to")
+    revisits = revisits.select(F.col("page_id").alias("_id"), F.col("digest").alias("_digest"), "refers_to").distinct()
+    same = F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
+    found = rows.join(revisits, same, "left").select("page_id", "url", "digest", "payload", "refers_to")
     return found.mapInArrow(_archives(folder, dictionary), "archive string")
 
 
@@ -181,10 +186,10 @@ def _pages(batches):
         for data in batch.column(0):
             held, size = [], 0
             for fields, http, payload in read_archive(data.as_py()):
-                refers_to = fields.get("WARC-Refers-To-Page-ID")
+                page, refers_to = fields.get("WARC-Page-ID"), fields.get("WARC-Refers-To-Page-ID")
                 held.append(
                     {
-                        "page_id": int(fields["WARC-Page-ID"]),
+                        "page_id": int(page) if page else None,
                         "record_type": fields["WARC-Type"],
                         "refers_to": int(refers_to) if refers_to else None,
                         "payload_bytes": int(http["Content-Length"]),

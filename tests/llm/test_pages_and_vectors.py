@@ -17,6 +17,16 @@ def test_archives_round_trip(spark, tmp_path):
     assert rows[2].payload_bytes == len(same) and rows[2].payload_digest == rows[1].payload_digest
 
 
+def test_every_row_has_a_record_and_every_payload_is_stored(spark, tmp_path):
+    copied, own, unnamed = ("<p>page</p>" * 20 + end for end in "abc")
+    pages = [(1, copied), (2, copied), (2, own), (None, copied), (None, unnamed), (None, unnamed), (None, "short")]
+    rows = spark.createDataFrame(pages, "page_id int, html string").selectExpr("page_id", "'u' AS url", "html").repartition(7)
+    warc.write_archives(rows, str(tmp_path)).collect()
+    found = [(r.page_id, r.refers_to, r.payload and bytes(r.payload).decode()) for r in warc.read_archives(spark, str(tmp_path)).collect()]
+    want = [(1, None, copied), (2, 1, None), (2, None, own), (None, 1, None), *[(None, None, unnamed)] * 2, (None, None, "short")]
+    assert sorted(found, key=str) == sorted(want, key=str)
+
+
 def test_damaged_archives_are_refused():
     record = warc.format_record(1, "http://a", "0" * 64, b"payload", None)
     with pytest.raises(ValueError, match="damaged"):
