@@ -24,10 +24,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> D
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Of every class of near-duplicates, the document with the smallest id; rows without an id go."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    first = classes.filter("doc_id = class_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(first, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    """Of every class of near-duplicates, the document with the smallest id, or one without an id if none has one."""
+    classes = near_duplicates.text_classes(docs).filter("NOT alone")
+    first = classes.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"))
+    first = first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_first"))
+    texts = docs.filter("text IS NOT NULL").withColumn("_key", text_key("text"))
+    kept = texts.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_first")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_key"]).drop("_key").unionByName(docs.filter("text IS NULL"))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

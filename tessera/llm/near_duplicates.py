@@ -255,13 +255,13 @@ def _open_groups(linked: DataFrame, classes: DataFrame, most: int) -> DataFrame:
     return split.select(F.xxhash64("band", F.least("piece", "with"), F.greatest("piece", "with")).alias("group"), "text_key").distinct()
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, group_texts: int = GROUP_TEXTS) -> DataFrame:
-    """The class of near-duplicates of every document, as doc_id and class_id.
+def text_classes(docs: DataFrame, similarity: float = SIMILARITY, group_texts: int = GROUP_TEXTS) -> DataFrame:
+    """The class of near-duplicates of every document, as doc_id, text_key, class and alone.
 
     ``docs`` needs doc_id and text; other columns are ignored.  Returns one row
-    per input row; class_id is the smallest doc_id of the class.  Words are runs
-    of letters, digits and characters beyond ASCII, with A-Z lower-cased.  Equal
-    texts, also empty ones, are of one class.  A null text is like no other.
+    per input row.  Words are runs of letters, digits and characters beyond ASCII,
+    with A-Z lower-cased.  Equal texts, also empty ones, are of one class.  A null
+    text has no text_key and is ``alone``, like no other.
     ``group_texts`` is how many texts a task holds at once; it bounds memory and
     does not change the result.
     """
@@ -305,7 +305,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, grou
         classes = connected_components(known_links.unionByName(compared(still_open)))
     classes = classes.select(F.col("node").alias("text_key"), "component")
     ids = texts.select("doc_id", "text_key").join(classes, "text_key", "left")
-    ids = ids.select("doc_id", F.coalesce("component", "text_key", F.xxhash64("doc_id")).alias("class"), F.col("text_key").isNull().alias("alone"))
+    group = F.coalesce("component", "text_key", F.xxhash64("doc_id")).alias("class")
+    return ids.select("doc_id", "text_key", group, F.col("text_key").isNull().alias("alone"))
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, group_texts: int = GROUP_TEXTS) -> DataFrame:
+    """``text_classes`` as doc_id and class_id, the smallest doc_id of the class."""
+    ids = text_classes(docs, similarity, group_texts)
     first = ids.filter("NOT alone").groupBy("class").agg(F.min("doc_id").alias("class_id"))
     return ids.join(first, "class", "left").select(
         "doc_id", F.when(F.col("alone"), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id")

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tessera.llm import bpe, decontamination, language, near_duplicates, ngram_model, repeated_text, training_order
 
 DOCS = "doc_id long, text string, kept string, n_words string, size int"
@@ -92,6 +93,15 @@ def test_near_duplicates_join_copies_and_leave_others_alone(spark, texts):
     assert near_duplicates.near_duplicate_classes(documents(spark, [])).collect() == []
 
 
+def test_one_document_of_each_class_stays(spark):
+    rng = random.Random(12)
+    a, b, c, d = (prose(rng, 50) for _ in range(4))
+    rows = [(None, a), (7, a), (9, a), (None, b), (None, b), (5, c), (5, c), (5, d), (None, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, a), (None, b), (5, c), (5, d), (None, None), (5, None)], key=str)
+
+
 def test_parts_of_large_groups_lose_no_link(spark, monkeypatch):
     rng = random.Random(4)
     monkeypatch.setattr(near_duplicates, "SHARED_TEXTS", 1)
