@@ -6,6 +6,10 @@ draw with a probability equal to their weighted Jaccard similarity.  Draws are
 hashed in bands; texts that share a band are candidates, and candidates are
 compared exactly.  A class is what chains of similar texts connect.
 
+Document frequencies are counted in ``2 ** WEIGHT_BITS`` buckets of shingles.  In a
+large corpus many rare shingles share a bucket, so their weights are nearly equal
+and the similarity comes close to one without weights.
+
 Exact copies are one text throughout.  Candidates are gathered into groups that
 are compared as a whole by breadth-first search: a text that has been reached
 is compared only with those not reached yet, so a group of many copies takes
@@ -30,7 +34,7 @@ from tessera.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, DRAWS = 9, 3  # misses one in 900 pairs of similarity 0.8, and fewer above
+BANDS, DRAWS = 9, 3  # misses one in 640 pairs of similarity 0.8, and fewer above
 WEIGHT_BITS = 18
 FILTER_BITS = 27
 GROUP_TEXTS = 2000
