@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_own_folders: set[str] = set()  # handed out by work_dir in this process
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -56,7 +57,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the checkpoint root for one job run."""
     name = f"{purpose}-{uuid.uuid4().hex[:12]}"
-    return f"{checkpoint_root(spark)}/tessera/{name}"
+    folder = f"{checkpoint_root(spark)}/tessera/{name}"
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``work_dir`` handed out in this run, or one inside it; refuse any other."""
+    inside = any(folder == own or folder.startswith(f"{own}/") for own in _own_folders)
+    if not inside or ".." in folder.split("/"):
+        raise ValueError(f"{folder} was not made by this run")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
