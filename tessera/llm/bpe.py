@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import spans
-from tessera.llm.filters import broadcast
+from tessera.llm.filters import broadcast, held_by_worker
 
 CACHED_WORDS = 800_000
 CACHED_PAIRS = 1_000_000
@@ -349,17 +349,10 @@ class Tokenizer:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-_tokenizers: dict[int, Tokenizer] = {}
-
-
 def tokenizer_of_worker(shared) -> Tokenizer:
     """One tokenizer for each worker process, kept from task to task with its words."""
     definition = shared.value
-    key = hash(definition)
-    if key not in _tokenizers:
-        _tokenizers.clear()
-        _tokenizers[key] = Tokenizer(definition)
-    return _tokenizers[key]
+    return held_by_worker(("tokenizer", hash(definition)), lambda: Tokenizer(definition))
 
 
 def read_definition(path: str) -> str:
@@ -368,15 +361,15 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-def _encoded(shared, kept: list[str]):
-    """Batches of the text and further columns as batches of these columns and the tokens."""
+def _encoded(shared, kept: list[str], text: int, first_kept: int = 0):
+    """Batches as batches of the columns from ``first_kept`` on and the tokens of column ``text``."""
 
     def rows(batches):
         tokenizer = tokenizer_of_worker(shared)
         for batch in batches:
-            for first, last, ids, bounds in tokenizer.encode_batch(batch.column(0)):
+            for first, last, ids, bounds in tokenizer.encode_batch(batch.column(text)):
                 tokens = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
-                rest = [c.slice(first, last - first) for c in batch.columns[1:]]
+                rest = [c.slice(first, last - first) for c in batch.columns[first_kept:]]
                 yield pa.RecordBatch.from_arrays([*rest, tokens], [*kept, "tokens"])
 
     return rows
@@ -406,8 +399,8 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     kept = [c for c in docs.columns if c != "tokens"]
     own = [F.col(f"`{c}`") for c in kept]
     schema = docs.select(*own, F.array(F.lit(0)).alias("tokens")).schema
-    texts = docs.select(F.col("text").cast("string").alias("_text"), *own)
-    return texts.mapInArrow(_encoded(broadcast(docs, definition), kept), schema)
+    text = [c.lower() for c in kept].index("text")
+    return docs.select(*own).mapInArrow(_encoded(broadcast(docs, definition), kept, text), schema)
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
@@ -433,7 +426,7 @@ def document_tokens(spark: SparkSession, source: str) -> DataFrame:
     def digests(batches):
         tokenizer = tokenizer_of_worker(shared)
         names = list(map(str, range(max(tokenizer.bytes) + 1)))
-        for batch in _encoded(shared, ["doc_id"])(batches):
+        for batch in _encoded(shared, ["doc_id"], 0, 1)(batches):
             rows = []
             for ids in batch.column(1):
                 ids = ids.values.tolist()

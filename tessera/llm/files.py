@@ -17,7 +17,7 @@ def write_file(folder: str, name: str, parts) -> str:
     store, path = fs.FileSystem.from_uri(_uri(folder))
     store.create_dir(path, recursive=True)
     begun = f"{path}/.{name}.{uuid.uuid4().hex}"
-    with store.open_output_stream(begun) as out:
+    with store.open_output_stream(begun, compression=None) as out:
         for part in parts:
             out.write(part)
     store.move(begun, f"{path}/{name}")
@@ -31,8 +31,9 @@ def local_path(uri: str) -> str | None:
 
 
 def read_file(uri: str) -> bytes:
+    """The bytes of a file as they are, also where its name says that they are compressed."""
     store, path = fs.FileSystem.from_uri(_uri(uri))
-    with store.open_input_stream(path) as file:
+    with store.open_input_stream(path, compression=None) as file:
         return file.read()
 
 

@@ -62,6 +62,28 @@ def summed_counts(texts: DataFrame, size: int, count: Callable) -> np.ndarray:
     return vectors.treeAggregate(np.zeros(size, np.int64), np.add, np.add, depth=3)
 
 
+def free_name(df: DataFrame, wanted: str) -> str:
+    """``wanted``, with as many underscores as it takes to be no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
+_held: dict = {}
+
+
+def held_by_worker(key, make: Callable):
+    """What ``make`` gives, kept by the worker process until another key is asked for.
+
+    Workers live on from task to task; of the large things they build, each holds one.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
 def text_key(column: str) -> Column:
     """Tells apart rows that share an id but not their text."""
     return F.xxhash64(F.coalesce(F.col(column), F.lit("")))

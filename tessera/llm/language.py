@@ -9,7 +9,7 @@ texts of its size is rejected.
 
 from __future__ import annotations
 
-import math
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import spans
-from tessera.llm.filters import broadcast, summed_counts
+from tessera.llm.filters import broadcast, free_name, held_by_worker, summed_counts
 
 FEATURES = 1 << 12
 CLUSTERS = 4
@@ -158,31 +158,32 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     Null texts and texts without a letter get ``und``, 0 and true.  All other
     columns of ``docs`` stay as they are, but for those three names.
     """
-    shared = broadcast(docs, model)
+    shared, own_key = broadcast(docs, model), ("language", uuid.uuid4().hex)
     kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score", "lang_rejected")]
+    text = 1 + [c.lower() for c in kept].index("text")
 
     def rows(batches):
-        weights, languages, centroids, nearest = shared.value
+        weights, languages, centroids, nearest = held_by_worker(own_key, lambda: shared.value)
         for batch in batches:
-            found = [vectors @ centroids.T for vectors in _vectors(batch.column(0), weights)]
+            found = [vectors @ centroids.T for vectors in _vectors(batch.column(text), weights)]
             cosine = np.concatenate(found) if found else np.zeros((0, len(languages)), np.float32)
-            readable = np.array(batch.column(1).to_pylist(), bool) & bool(languages)
+            readable = np.array(batch.column(0).to_pylist(), bool) & bool(languages)
             best = cosine.argmax(axis=1) if languages else np.zeros(len(readable), np.int64)
             top = np.where(readable, np.clip(cosine.max(axis=1, initial=0), 0, 1), 0).astype(float)
-            size = np.array(pc.binary_length(batch.column(0).fill_null("")).to_pylist(), float)
+            size = np.array(pc.binary_length(batch.column(text).fill_null("")).to_pylist(), float)
             pred = [languages[b] if r else UNDETERMINED for b, r in zip(best.tolist(), readable.tolist(), strict=True)]
             rejected = ~readable | (top < (nearest[best] if languages else 0) * usual_cosine(size))
             columns = [pa.array(pred, pa.string()), pa.array(top), pa.array(rejected)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[2:], *columns], [*batch.schema.names[2:], "lang_pred", "lang_score", "lang_rejected"]
+                [*batch.columns[1:], *columns], [*batch.schema.names[1:], "lang_pred", "lang_score", "lang_rejected"]
             )
 
     own = docs.select(*(F.col(f"`{c}`") for c in kept))
     schema = own.limit(0).withColumns(
         {"lang_pred": F.lit("").cast("string"), "lang_score": F.lit(0.0), "lang_rejected": F.lit(False)}
     ).schema
-    text = F.col("text").cast("string")
-    return docs.select(text.alias("_text"), has_letter("text").alias("_readable"), *(F.col(f"`{c}`") for c in kept)).mapInArrow(rows, schema)
+    readable = has_letter("text").alias(free_name(docs, "readable"))
+    return docs.select(readable, *(F.col(f"`{c}`") for c in kept)).mapInArrow(rows, schema)
 
 
 def document_languages(spark, source: str) -> DataFrame:

@@ -90,7 +90,7 @@ def _pack(kind: str, length: int, shards: np.ndarray, ids: np.ndarray, counts: n
         return pa.array([parts[..., a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)], pa.binary())
 
     return pa.record_batch(
-        [pa.array([kind] * len(numbers)), pa.array([length] * len(numbers), pa.int32()), pa.array(numbers, pa.int64()), cut(ids), cut(counts)],
+        [pa.array([kind] * len(numbers), pa.string()), pa.array([length] * len(numbers), pa.int32()), pa.array(numbers, pa.int64()), cut(ids), cut(counts)],
         ["kind", "length", "shard", "ids", "counts"],
     )
 
@@ -115,6 +115,7 @@ class Words:
         self.offsets = offsets
         self.hashes = [_load(folder, f"words-{i}") for i in range(len(offsets) - 1)]
         self.counts = [_load(folder, f"counts-{i}") for i in range(len(offsets) - 1)]
+
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and counts."""
         distinct, which = np.unique(hashes, return_inverse=True)

@@ -246,7 +246,7 @@ def _cut(names: list[str]):
             found = [_without(t.as_py(), r.as_py() or []) for t, r in zip(texts, batch.column(1), strict=True)]
             sizes = [pa.array([x[i] for x in found], pa.int64()) for i in (1, 2)]
             columns = [pc.binary_length(texts).cast(pa.int64()), *sizes, pa.array([x[0] for x in found], pa.binary())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[2:], *columns], names)
+            yield pa.RecordBatch.from_arrays([*batch.column(2).flatten(), *columns], names)
 
     return rows
 
@@ -266,15 +266,16 @@ def remove_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
     runs = (
         repeated_runs(docs, length)
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_list(F.struct("first", "size")).alias("_runs"))
-        .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_runs")
+        .agg(F.collect_list(F.struct("first", "size")).alias("runs"))
+        .select(F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"), "runs")
     )
     kept = [c for c in docs.columns if c != "text" and c not in _RESULTS]
     own = [F.col(f"`{c}`") for c in kept]
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_key("text") == F.col("_key"))
-    found = docs.select("text", *own).join(runs, same, "left").select("text", "_runs", *own)
-    schema = found.select(*own, *(F.lit(None).cast(kind).alias(c) for c, kind in _RESULTS.items())).schema
-    return found.mapInArrow(_cut([*kept, *_RESULTS]), schema)
+    schema = docs.select(*own, *(F.lit(None).cast(kind).alias(c) for c, kind in _RESULTS.items())).schema
+    # The rows travel as structs, so that no name of theirs meets one of the runs.
+    rows = docs.select("text", F.struct(*own).alias("row"))
+    same = F.col("row")["doc_id"].cast("long").eqNullSafe(F.col("own_id")) & (text_key("text") == F.col("own_key"))
+    return rows.join(runs, same, "left").select("text", "runs", "row").mapInArrow(_cut([*kept, *_RESULTS]), schema)
 
 
 def repeated_text_removal(spark, source: str) -> DataFrame:

@@ -114,16 +114,18 @@ def judge(urls: DataFrame, model: Model, rules: dict[str, str]) -> DataFrame:
     Columns of ``urls`` with these names are replaced.  A null URL has an empty
     host and path and is judged like an empty one.
     """
-    found = urls.withColumns({"host": host("url"), "path": path("url")})
+    kept = [F.col(f"`{c}`") for c in urls.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    # The rows travel as structs, so that no name of theirs meets one of the features.
+    found = urls.select("url", host("url").alias("host"), path("url").alias("path"), F.struct(*kept).alias("row"))
     found = found.withColumn("rule", fitting_rule("host", "path", rules))
     if model.trees is None:
-        found = found.withColumn("_blocked", F.lit(float(model.blocked[0] > 0.5)))
+        found = found.withColumn("blocked", F.lit(float(model.blocked[0] > 0.5)))
     else:
-        own = model.trees.copy().setPredictionCol("_blocked").setRawPredictionCol("").setProbabilityCol("")
-        found = own.transform(_lexical(found, model.blocked)).drop("_features")
+        own = model.trees.copy().setPredictionCol("blocked").setRawPredictionCol("").setProbabilityCol("")
+        found = own.transform(_lexical(found, model.blocked))
     by_rule = F.create_map(*(F.lit(x) for item in rules.items() for x in item)) if rules else F.create_map().cast("map<string,string>")
-    verdict = F.coalesce(by_rule[F.col("rule")], F.when(F.col("_blocked") > 0.5, "block").otherwise("allow"))
-    return found.withColumn("verdict", verdict).drop("_blocked")
+    verdict = F.coalesce(by_rule[F.col("rule")], F.when(F.col("blocked") > 0.5, "block").otherwise("allow"))
+    return found.select("row.*", "host", "path", "rule", verdict.alias("verdict"))
 
 
 def page_url_verdicts(spark, source: str) -> DataFrame:

@@ -3,24 +3,27 @@
 Distinct vectors are dealt out to shards, and each shard gets a graph of its own.
 A vector's neighbours are proposed by a greedy search for it; pruning keeps a
 neighbour only if no nearer one lies much closer to it, so the kept edges point in
-diverse directions.  Queries search every shard with a beam, in blocks, and the
-best of all shards are merged.
+diverse directions.  Queries search every shard with a beam, and the
+best of all shards are merged.  The larger the table, the larger the shards, so that
+their number grows more slowly than the table.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
 
-SHARD_VECTORS = 4000
+SHARD_FACTOR = 20  # vectors of a shard for each unit of the square root of all vectors
 DEGREE = 32
 BUILD_BEAM, SEARCH_BEAM = 48, 128
 RELAXATION = 1.2
-QUERY_BLOCK = 2048
 _BATCH = 256
 _CONSIDERED = 96  # nearest proposals that pruning chooses from
 
@@ -37,7 +40,7 @@ def beam_search(vectors: np.ndarray, links: np.ndarray, entry: int, queries: np.
     seen = np.zeros((n, len(vectors)), bool)
     seen[:, entry] = True
     found = np.full((n, beam), entry)
-    distance = np.full((n, beam), np.inf, np.float32)
+    distance = np.full((n, beam), np.inf, vectors.dtype)
     distance[:, 0] = _squared(queries, vectors[np.full((n, 1), entry)])[:, 0]
     done = np.isinf(distance)
     passed = []
@@ -120,8 +123,21 @@ def _link_back(vectors: np.ndarray, links: np.ndarray, nodes: np.ndarray, relaxa
         counts[own] = 0
 
 
-def _matrix(column: pa.ChunkedArray, dtype) -> np.ndarray:
-    return np.array(column.combine_chunks().flatten(), dtype).reshape(len(column), -1)
+def _matrix(column: pa.Array | pa.ChunkedArray, dtype) -> np.ndarray:
+    return np.array(pc.list_flatten(column), dtype).reshape(len(column), -1)
+
+
+def _scaled(exact: np.ndarray) -> tuple[np.ndarray, float]:
+    """Vectors brought to a length of at most about one, in single precision if the shortest can bear it."""
+    largest = np.abs(exact).max(axis=1)
+    scale = 1 / largest.max()
+    return (exact * scale).astype(np.float32 if largest.min() * scale > 1e-4 else np.float64), scale
+
+
+def _brought_near(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Far queries, moved towards the origin until squared distances to ``vectors`` keep their order's digits."""
+    largest = np.maximum(np.abs(queries).max(axis=1, keepdims=True), 1e-300)
+    return (queries * np.minimum(1, 100 / largest)).astype(vectors.dtype)
 
 
 def usable(vector: str) -> Column:
@@ -143,12 +159,12 @@ def build_index(vectors: DataFrame, k: int) -> DataFrame:
     )
     ranked = known.withColumn("rank", F.expr("row_number() OVER (PARTITION BY embedding ORDER BY vec_id)"))
     nodes = ranked.filter(F.col("rank") <= k + 1).groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")).checkpoint()
-    shards = 1 + nodes.count() // SHARD_VECTORS
+    shards = 1 + int(nodes.count() ** 0.5) // SHARD_FACTOR
     shard = F.pmod(F.xxhash64("embedding"), F.lit(shards)).alias("shard")
 
     def graph(rows: pa.Table) -> pa.Table:
         exact = _matrix(rows["embedding"], np.float64)
-        links, entry = build_graph(exact.astype(np.float32))
+        links, entry = build_graph(_scaled(exact)[0])
         return pa.table(
             {
                 "size": pa.array([exact.shape[1]], pa.int32()),
@@ -164,42 +180,61 @@ def build_index(vectors: DataFrame, k: int) -> DataFrame:
     return graphs.applyInArrow(graph, "size int, shard long, entry long, vectors binary, links binary, ids array<array<long>>").checkpoint()
 
 
+def _nearest(row: dict, k: int, beam: int):
+    """Searches the graph of one shard for batches of queries."""
+    exact = np.frombuffer(row["vectors"]).reshape(-1, row["size"])
+    links = np.frombuffer(row["links"], np.int32).reshape(len(exact), -1)
+    vectors, scale = _scaled(exact)
+
+    def search(queries: list[int], asked: np.ndarray) -> list[tuple[int, int, float]]:
+        found = []
+        near, distance, _ = beam_search(vectors, links, row["entry"], _brought_near(asked * scale, vectors), beam)
+        for query, vector, nodes in zip(queries, asked, (n[np.isfinite(d)] for n, d in zip(near, distance, strict=True)), strict=True):
+            score = np.sqrt(((exact[nodes] - vector) ** 2).sum(axis=1)).tolist()
+            best = sorted((s, i) for s, node in zip(score, nodes.tolist(), strict=True) for i in row["ids"][node] if i != query)
+            found += [(query, i, s) for s, i in best[:k]]
+        return found
+
+    return search
+
+
+def _searched(k: int, beam: int):
+    """Answers of partitions in which the graph of each shard comes before its queries."""
+    names = ["query_id", "vec_id", "score"]
+    schema = pa.schema(list(zip(names, (pa.int64(), pa.int64(), pa.float64()), strict=True)))
+
+    def rows(batches):
+        search = None
+        for batch in batches:
+            graphs = np.flatnonzero(batch.column("query_id").is_null().to_numpy(zero_copy_only=False)).tolist()
+            for first, end in itertools.pairwise([0, *graphs, batch.num_rows]):
+                if first in graphs:
+                    search = _nearest(batch.slice(first, 1).to_pylist()[0], k, beam)
+                    first += 1
+                for at in range(first, end, _BATCH):
+                    part = batch.slice(at, min(_BATCH, end - at))
+                    found = search(part.column("query_id").to_pylist(), _matrix(part.column("query"), np.float64))
+                    yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in found], schema)
+
+    return rows
+
+
 def search(index: DataFrame, queries: DataFrame, k: int, beam: int = SEARCH_BEAM) -> DataFrame:
     """The ``k`` nearest vectors found for each of ``queries`` (vec_id, embedding).
 
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance.  A
-    query does not find its own id.  Ties go to the smaller vec_id.
+    query does not find its own id.  Ties go to the smaller vec_id.  Queries without an
+    id find nothing.
+
+    Queries travel to every shard, where they stream past its graph, which is loaded once.
     """
-    asked = queries.filter(usable("embedding")).select(
-        F.col("vec_id").cast("long").alias("query_id"), F.transform("embedding", lambda x: x.cast("double")).alias("query"), F.size("embedding").alias("length")
+    asked = queries.filter(usable("embedding") & F.col("vec_id").isNotNull()).select(
+        F.col("vec_id").cast("long").alias("query_id"), F.transform("embedding", lambda x: x.cast("double")).alias("query"), F.size("embedding").alias("size")
     )
-    blocks = 1 + asked.count() // QUERY_BLOCK
-    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks))
-    shards = index.select(F.col("size").alias("length"), F.col("shard").alias("asked_shard"))
-    asked = asked.join(shards, "length").withColumn("asked_block", block)
-    graphs = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-
-    def nearest(graph: pa.Table, questions: pa.Table) -> pa.Table:
-        found = {"query_id": [], "vec_id": [], "score": []}
-        if len(graph) and len(questions):
-            row = graph.to_pylist()[0]
-            exact = np.frombuffer(row["vectors"]).reshape(-1, row["size"])
-            links = np.frombuffer(row["links"], np.int32).reshape(len(exact), -1)
-            ids, vectors = questions["query_id"].to_pylist(), _matrix(questions["query"], np.float64)
-            for at in range(0, len(ids), _BATCH):
-                part = vectors[at : at + _BATCH]
-                near, distance, _ = beam_search(exact.astype(np.float32), links, row["entry"], part.astype(np.float32), beam)
-                for query, vector, nodes in zip(ids[at : at + _BATCH], part, (n[np.isfinite(d)] for n, d in zip(near, distance, strict=True)), strict=True):
-                    score = np.sqrt(((exact[nodes] - vector) ** 2).sum(axis=1)).tolist()
-                    best = sorted((s, i) for s, node in zip(score, nodes.tolist(), strict=True) for i in row["ids"][node] if i != query)
-                    for s, i in best[:k]:
-                        found["query_id"].append(query)
-                        found["vec_id"].append(i)
-                        found["score"].append(s)
-        return pa.table(found, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
-
-    asked = asked.groupBy("length", "asked_shard", "asked_block")
-    of_shards = graphs.groupBy("size", "shard", "block").cogroup(asked).applyInArrow(nearest, "query_id long, vec_id long, score double")
+    shards = index.select("size", "shard")
+    both = index.unionByName(asked.join(F.broadcast(shards), "size"), allowMissingColumns=True)
+    placed = both.repartition("size", "shard").sortWithinPartitions("size", "shard", F.col("query_id").asc_nulls_first())
+    of_shards = placed.mapInArrow(_searched(k, beam), "query_id long, vec_id long, score double")
     ranked = of_shards.withColumn("rank", F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id)"))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

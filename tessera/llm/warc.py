@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.files import write_file
+from tessera.llm.files import read_file, write_file
 from tessera.session import work_dir
 
 DICTIONARY_MAGIC = 0x184D2A5D  # skippable frame that holds a dictionary
@@ -165,7 +165,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     Null payloads are empty.  Of equal payloads of at least 100 bytes the one with
     the smallest page_id is stored; where none has a page_id, all are.  Other
-    columns are ignored.  A repeated row gives a repeated record.
+    columns are ignored.  A repeated row gives a repeated record, and no rows give no archive.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
@@ -183,9 +183,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 def _pages(batches):
     for batch in batches:
-        for data in batch.column(0):
+        for archive in batch.column(0):
             held, size = [], 0
-            for fields, http, payload in read_archive(data.as_py()):
+            for fields, http, payload in read_archive(read_file(archive.as_py())):
                 page, refers_to = fields.get("WARC-Page-ID"), fields.get("WARC-Refers-To-Page-ID")
                 held.append(
                     {
@@ -210,14 +210,15 @@ def _schema() -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in _PAGE.split(", "))])
 
 
-def read_archives(spark, folder: str) -> DataFrame:
-    """The records of all archives in ``folder``, checked; revisits have no payload."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder)
-    return files.select("content").mapInArrow(_pages, _PAGE)
+def read_archives(archives: DataFrame) -> DataFrame:
+    """The records of the files that the first column of ``archives`` names, checked; revisits have no payload."""
+    return archives.select(archives.columns[0]).mapInArrow(_pages, _PAGE)
 
 
 def archived_pages(spark, source: str) -> DataFrame:
     """Archive all pages and read the archives back: size, digest and kind of every record."""
     folder = work_dir(spark, "archives")
-    write_archives(spark.read.parquet(f"{source}/pages.parquet"), folder).write.format("noop").mode("overwrite").save()
-    return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    # A task that ran twice may have left archives of its first run; only those of finished tasks are listed.
+    write_archives(spark.read.parquet(f"{source}/pages.parquet"), folder).write.parquet(f"{folder}/written")
+    archives = spark.read.schema("archive string").parquet(f"{folder}/written")
+    return read_archives(archives.repartition(F.col("archive"))).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

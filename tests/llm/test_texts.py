@@ -9,16 +9,19 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import bpe, decontamination, language, near_duplicates, ngram_model, repeated_text, training_order
 
 DOCS = "doc_id long, text string, kept string, n_words string, size int"
+OTHERS = ("_id", "_key", "_text", "_runs", "row", "runs", "own_id", "key", "id", "readable", "first", "text_key")
 
 
 def documents(spark, texts):
     """Documents with further columns whose names the operators use as well."""
-    return spark.createDataFrame([(i, t, "x", None, 1) for i, t in enumerate(texts)], DOCS)
+    rows = spark.createDataFrame([(i, t, "x", None, 1) for i, t in enumerate(texts)], DOCS)
+    return rows.withColumns({name: F.lit(name) for name in OTHERS})
 
 
 def prose(rng, words):
@@ -102,6 +105,21 @@ def test_one_document_of_each_class_stays(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(7, a), (None, b), (5, c), (5, d), (None, None), (5, None)], key=str)
 
 
+def test_stages_keep_rows_and_columns_with_any_names(spark, tmp_path):
+    rng = random.Random(3)
+    passage = prose(rng, 40)
+    texts = [*(prose(rng, 60) for _ in range(5)), passage, None, ""]
+    docs = documents(spark, texts).withColumns({"lang": F.lit("x"), "source": F.lit("s"), "n_chars": F.length("text").cast("long")})
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = {"language": 6, "near_duplicates": 8, "repeated_text": 8, "decontamination": 7}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert (name, len(rows)) == (name, left[name]) and all(r[other] == other for r in rows for other in OTHERS)
+    assert corpus_pipeline.encode_texts(spark, docs, "").count() == 8
+
+
 def test_parts_of_large_groups_lose_no_link(spark, monkeypatch):
     rng = random.Random(4)
     monkeypatch.setattr(near_duplicates, "SHARED_TEXTS", 1)
@@ -221,6 +239,14 @@ def test_model_equals_plain_formula(spark, tmp_path):
     assert [r.score for r in rows] == pytest.approx(want)
 
 
+def test_model_of_empty_texts(spark, tmp_path):
+    model = ngram_model.train(spark.createDataFrame([(None,), ("",), (None,)], "text string").repartition(3), str(tmp_path), 3)
+    rows = ngram_model.score(documents(spark, ["", None, "new word"]), model).orderBy("doc_id").collect()
+    assert [(r.n_tokens, r.n_known) for r in rows] == [(1, 1), (1, 1), (3, 1)]
+    want = [np.log10(3.1 / 3.2)] * 2 + [np.log10(3.1 / 3.2) + 2 * np.log10(0.1 / 3.2)]
+    assert [r.base_score for r in rows] == pytest.approx(want)
+
+
 @pytest.mark.parametrize("order", [1, 3, 4])
 def test_longer_context_equals_plain_formula(spark, tmp_path, order):
     rng = random.Random(10)
