@@ -17,6 +17,11 @@ from tessera.llm.filters import text_key
 from tessera.session import work_dir
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows as structs, so that none of their names meets one of a join, with what tells them apart."""
+    return docs.select(F.col("doc_id").alias("id"), text_key("text").alias("key"), F.struct("*").alias("row"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Documents whose text is near one of the languages that the labels name."""
     found = language.identify(docs, language.fit(docs))
@@ -27,10 +32,9 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source: str) ->
     """Of every class of near-duplicates, the document with the smallest id, or one without an id if none has one."""
     classes = near_duplicates.text_classes(docs).filter("NOT alone")
     first = classes.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"))
-    first = first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_first"))
-    texts = docs.filter("text IS NOT NULL").withColumn("_key", text_key("text"))
-    kept = texts.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_first")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_key"]).drop("_key").unionByName(docs.filter("text IS NULL"))
+    texts = _keyed(docs.filter("text IS NOT NULL"))
+    kept = texts.join(first, F.col("id").eqNullSafe(F.col("first.doc_id")) & (F.col("key") == F.col("first.text_key")), "left_semi")
+    return kept.dropDuplicates(["id", "key"]).select("row.*").unionByName(docs.filter("text IS NULL"))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -47,8 +51,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source: str) -
     """Documents that hold no passage of a benchmark item."""
     items = spark.read.parquet(f"{source}/benchmark.parquet")
     found = decontamination.find_contamination(docs, items).filter("size(hit_words) > 0")
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key("text") == F.col("_key")), "left_anti")
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
+    return _keyed(docs).join(found.select("doc_id", "text_key"), same, "left_anti").select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
