@@ -106,10 +106,15 @@ def box_centre(prefix: str = "") -> tuple[Column, Column]:
 
 
 def cluster_spatially(df: DataFrame, n_files: int, domain) -> DataFrame:
-    """Range-partition on the Hilbert key of the box centre into ``n_files``."""
+    """Range-partition on the Hilbert key of the box centre into ``n_files``.
+
+    Features of one cell of the curve are split by their boxes, and those with equal
+    boxes by a hash of their ids, so a crowded cell fills several files.
+    """
     cx, cy = box_centre()
-    keyed = with_hilbert_key(df, cx, cy, domain)
-    return keyed.repartitionByRange(max(1, n_files), F.col(KEY)).sortWithinPartitions(KEY).drop(KEY)
+    keyed = with_hilbert_key(df, cx, cy, domain).withColumn("_spread", F.xxhash64("id", "version"))
+    order = [KEY, "xmin", "ymin", "_spread"]
+    return keyed.repartitionByRange(max(1, n_files), *order).sortWithinPartitions(*order).drop(KEY, "_spread")
 
 
 def files_for(rows: int, rows_per_file: int | None = None) -> int:

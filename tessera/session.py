@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
-_own_folders: set[str] = set()  # handed out by work_dir in this process
+_own_folders: set[str] = set()  # made in this process
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -58,12 +58,21 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the checkpoint root for one job run."""
     name = f"{purpose}-{uuid.uuid4().hex[:12]}"
     folder = f"{checkpoint_root(spark)}/tessera/{name}"
+    return claim(folder)
+
+
+def claim(folder: str) -> str:
+    """Note that this run makes ``folder``, whose name must be new, and return it."""
     _own_folders.add(folder)
     return folder
 
 
+def made_here(folder: str) -> bool:
+    return folder in _own_folders
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that ``work_dir`` handed out in this run, or one inside it; refuse any other."""
+    """Remove a folder that this run made, or one inside it; refuse any other."""
     inside = any(folder == own or folder.startswith(f"{own}/") for own in _own_folders)
     if not inside or ".." in folder.split("/"):
         raise ValueError(f"{folder} was not made by this run")

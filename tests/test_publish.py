@@ -6,12 +6,15 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tessera import session
 from tessera.operators import contracts
 from tessera.operators.ingest import ingest
+from tessera.operators.layout import cluster_spatially
 from tessera.plans import features
 from tessera.plans import publish as P
 from tessera.schemas import SPECS
 from tessera.sources import published as S
+from tessera.sources.features import FEATURE_TYPES, read_table, release_path
 
 
 @pytest.fixture(scope="module")
@@ -111,8 +114,6 @@ def test_awkward_description_survives(spark):
 
 
 def test_append_is_idempotent_and_leaves_files(spark, sf):
-    from tessera.sources.features import read_table
-
     folder = tempfile.mkdtemp(prefix="run-")
     P.refresh(spark, sf("0.01"), folder, tables=("places",))
     v = S.current_version(spark, folder, "places")
@@ -129,6 +130,65 @@ def test_append_is_idempotent_and_leaves_files(spark, sf):
     assert m.agg(F.sum("row_count")).collect()[0][0] == rows_before + first
 
 
+def test_appended_rows_are_stored_as_often_as_they_occur(spark, sf):
+    folder = tempfile.mkdtemp(prefix="run-")
+    P.refresh(spark, sf("0.001"), folder, tables=("places",))
+    before = S.read_stored(spark, folder, "places").count()
+    place = ingest(spark, sf("0.001"), "places").limit(1).checkpoint()
+    feed = place.selectExpr("*", "explode(array(1, 2)) AS change_time").drop("change_time")
+    assert [P.append_clustered(spark, folder, "places", rows) for rows in (feed, feed, place, feed.union(place), feed)] == [2, 0, 0, 1, 0]
+    assert S.read_stored(spark, folder, "places").count() == before + 3
+
+
+def test_added_places_that_differ_in_time_are_all_new(spark, sf):
+    feed = read_table(spark, sf("0.01"), "place_changes").where("change_type = 'added'")
+    one = feed.join(ingest(spark, sf("0.01"), "places").select("id").limit(0), "id", "left_anti").where(
+        "bbox.xmin BETWEEN 0 AND 20 AND bbox.ymin BETWEEN 40 AND 60"
+    ).limit(1).checkpoint()
+    later = one.withColumn("change_time", F.expr("change_time + INTERVAL 1 HOUR"))
+    assert P.new_places_from_changes(one.union(later).union(one)).count() == 2
+
+
+def test_crowded_cell_fills_several_files(spark):
+    rows = spark.range(12_000).selectExpr(
+        "string(id) AS id", "1 AS version", "if(id % 4 = 0, id / 1000, 8.44D) AS xmin", "if(id % 4 = 0, 50D, 49.69D) AS ymin"
+    ).selectExpr("*", "xmin AS xmax", "ymin AS ymax")
+    files = cluster_spatially(rows, 12, (-10.0, 35.0, 30.0, 65.0)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(f["count"] for f in files) == 12_000 and max(f["count"] for f in files) <= 2000
+
+
+def test_new_release_replaces_the_old_one(spark, sf, tmp_path):
+    def lay_out(release, share):
+        for table, kind in FEATURE_TYPES.items():
+            rows = read_table(spark, sf("0.001"), table).where(f"crc32(id) % 4 < {share}")
+            rows.repartition(3).write.parquet(release_path(str(tmp_path), release, kind.theme, kind.type))
+
+    lay_out("a", 2)
+    lay_out("b", 4)
+    maps, other = f"{tmp_path}/maps", f"{tmp_path}/other"
+    P.refresh(spark, sf("0.001"), other, tables=("water",))
+    untouched = S.data_files(spark, S.current_version(spark, other, "water"))
+    counts = [{r[0]: r[1:] for r in P.roll_over(spark, str(tmp_path), x, maps, "spark_catalog.rolled").collect()} for x in "abb"]
+    want = {t: ingest(spark, sf("0.001"), t).count() for t in SPECS}
+    for table, rows in want.items():
+        first, second, third = (c[table] for c in counts)
+        assert first[0] == 0 and second == (first[1], rows) and third == (rows, rows)
+        assert len([n for n in S.list_names(spark, f"{maps}/{table}") if n.startswith("v")]) == 1
+        assert spark.table(f"rolled.{table}").count() == rows
+    assert S.data_files(spark, S.current_version(spark, other, "water")) == untouched
+
+
+def test_versions_of_other_runs_stay(spark, sf, tmp_path, monkeypatch):
+    kind = FEATURE_TYPES["water"]
+    read_table(spark, sf("0.001"), "water").write.parquet(release_path(str(tmp_path), "a", kind.theme, kind.type))
+    P.roll_over(spark, str(tmp_path), "a", f"{tmp_path}/maps", "rolled", ("water",))
+    monkeypatch.setattr(session, "_own_folders", set())
+    P.roll_over(spark, str(tmp_path), "a", f"{tmp_path}/maps", "rolled", ("water",))
+    assert len([n for n in S.list_names(spark, f"{tmp_path}/maps/water") if n.startswith("v")]) == 2
+    with pytest.raises(ValueError, match="not made by this run"):
+        session.remove_own(spark, str(tmp_path))
+
+
 def test_intersecting_features_open_few_files(spark, sf):
     folder = tempfile.mkdtemp(prefix="run-")
     P.refresh(spark, sf("0.1"), folder, tables=("water",), rows_per_file=100)
