@@ -93,112 +93,75 @@ _OUT_TYPE = pa.struct(
 )
 
 
+_GROUP_VALUES, _GROUP_BYTES = 4096, 1 << 20  # decoded together at most
+
+
 class _Bad(Exception):
     """The bytes are not one complete WKB value."""
 
 
-class _Reader:
-    """Walks one WKB value, collecting coordinates and ring descriptors."""
+class _Layout:
+    """Where the coordinates of a WKB value lie.
 
-    def __init__(self, buf: bytes):
-        self.buf = buf
-        self.pos = 0
-        self.chunks: list[np.ndarray] = []
-        self.rings: list[tuple[int, bool, int, int]] = []
-        self.ncoord = 0
-        self.stored = 0
-        self.unclosed = False
+    That follows from its length and its ``fixed`` bytes (byte orders, types and counts),
+    so all values that share these are decoded alike.  ``code`` is None where they make
+    no complete value.
+    """
 
-    def _uint(self, fmt: str) -> int:
+    def __init__(self, data: np.ndarray):
+        self.buf = data.tobytes()
+        self.pos = 0
+        self.fixed: list[int] = []
+        self.rings: list[tuple[int, int, int, int]] = []  # type code, part, place in the part, number of points
+        self.coordinates = [np.zeros((0, 8), np.int64)]
         try:
-            (value,) = struct.unpack_from(fmt + "I", self.buf, self.pos)
-        except struct.error as exc:
-            raise _Bad from exc
-        self.pos += 4
+            self.code: int | None = self._value(None, 0)
+            if self.pos != len(self.buf):
+                raise _Bad
+        except _Bad:
+            self.code = None
+
+    def __len__(self) -> int:
+        return sum(n for *_, n in self.rings)
+
+    def _take(self, fmt: str) -> int:
+        size = struct.calcsize(fmt)
+        if self.pos + size > len(self.buf):
+            raise _Bad
+        (value,) = struct.unpack_from(fmt, self.buf, self.pos)
+        self.fixed += range(self.pos, self.pos + size)
+        self.pos += size
         return value
 
-    def _coords(self, fmt: str, n: int) -> np.ndarray:
+    def _points(self, order: str, code: int, part: int, place: int, n: int) -> None:
         end = self.pos + 16 * n
-        if n < 0 or end > len(self.buf):
+        if end > len(self.buf):
             raise _Bad
-        arr = np.frombuffer(self.buf, dtype=fmt + "f8", count=2 * n, offset=self.pos)
+        numbers = np.arange(self.pos, end).reshape(-1, 8)
+        self.coordinates.append(numbers if order == "<" else numbers[:, ::-1])
+        self.rings.append((code, part, place, n))
         self.pos = end
-        return arr.reshape(n, 2) if n else np.empty((0, 2))
-
-    def _add(self, xy: np.ndarray, part: int, hole: bool, close: bool) -> None:
-        self.stored += len(xy)
-        if close and len(xy) and not (xy[0, 0] == xy[-1, 0] and xy[0, 1] == xy[-1, 1]):
-            self.unclosed = True
-            xy = np.vstack([xy, xy[:1]])
-        self.rings.append((part, hole, self.ncoord, len(xy)))
-        self.chunks.append(xy)
-        self.ncoord += len(xy)
-
-    def value(self, expect: int | None, part: int) -> int:
-        if self.pos >= len(self.buf):
-            raise _Bad
-        order = self.buf[self.pos]
-        if order not in (0, 1):
+
+    def _value(self, expected: int | None, part: int) -> int:
+        order = {0: ">", 1: "<"}.get(self._take("B"))
+        if order is None:
             raise _Bad
-        fmt = "<" if order == 1 else ">"
-        self.pos += 1
-        code = self._uint(fmt)
-        if code not in _KINDS or (expect is not None and code != expect):
+        code = self._take(f"{order}I")
+        if code not in _KINDS or expected not in (None, code):
             raise _Bad
         if code == 1:
-            xy = self._coords(fmt, 1)
-            if np.isnan(xy).any():
-                self.stored += 1
-                self.rings.append((part, False, self.ncoord, 0))
-            else:
-                self._add(xy, part, False, False)
+            self._points(order, code, part, 0, 1)
         elif code == 2:
-            self._add(self._coords(fmt, self._uint(fmt)), part, False, False)
+            self._points(order, code, part, 0, self._take(f"{order}I"))
         elif code == 3:
-            for k in range(self._uint(fmt)):
-                self._add(self._coords(fmt, self._uint(fmt)), part, k > 0, True)
+            for place in range(self._take(f"{order}I")):
+                self._points(order, code, part, place, self._take(f"{order}I"))
         else:
-            member = _MULTI_MEMBER[code]
-            for p in range(self._uint(fmt)):
-                self.value(member, p)
+            for own in range(self._take(f"{order}I")):
+                self._value(_MULTI_MEMBER[code], own)
         return code
 
 
-def _decode_one(buf: bytes):
-    reader = _Reader(buf)
-    try:
-        code = reader.value(None, 0)
-        if reader.pos != len(buf):
-            raise _Bad
-    except _Bad:
-        return None
-    if reader.chunks:
-        xy = np.concatenate(reader.chunks)
-    else:
-        xy = np.empty((0, 2))
-    empty = reader.ncoord == 0
-    num_points = reader.stored if not (code == 1 and empty) else 0
-    return _KINDS[code], num_points, empty, reader.unclosed, xy, reader.rings
-
-
-def _point_batch(data: np.ndarray, offsets: np.ndarray, valid: np.ndarray):
-    """Vectorised decode when every present value is a 21-byte WKB point."""
-    idx = offsets[:-1][valid][:, None] + np.arange(21)
-    raw = data[idx]
-    order = raw[:, 0]
-    if not np.isin(order, (0, 1)).all():
-        return None
-    le = order == 1
-    code = np.where(
-        le, raw[:, 1:5].copy().view("<u4")[:, 0], raw[:, 1:5].copy().view(">u4")[:, 0]
-    )
-    if not (code == 1).all():
-        return None
-    body = raw[:, 5:21].copy()
-    xy = np.where(le[:, None], body.view("<f8"), body.view(">f8").astype("<f8"))
-    return xy, ~le
-
-
 def _build(kinds, readable, big, npts, empty, unclosed, coord_off, xy, ring_off, rings):
     xs = pa.ListArray.from_arrays(pa.array(coord_off, pa.int32()), pa.array(xy[:, 0], pa.float64()))
     ys = pa.ListArray.from_arrays(pa.array(coord_off, pa.int32()), pa.array(xy[:, 1], pa.float64()))
@@ -228,92 +191,91 @@ def _build(kinds, readable, big, npts, empty, unclosed, coord_off, xy, ring_off,
     )
 
 
+def _alike(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, rows: np.ndarray):
+    """Groups of ``rows`` whose values have one layout, with their bytes."""
+    by_length = rows[np.argsort(lengths[rows], kind="stable")]
+    for same_length in np.split(by_length, np.flatnonzero(np.diff(lengths[by_length])) + 1):
+        size = int(lengths[same_length[0]]) if len(same_length) else 0
+        step = max(1, min(_GROUP_VALUES, _GROUP_BYTES // max(size, 1)))
+        for at in range(0, len(same_length), step):
+            left = same_length[at : at + step]
+            if len(left) == 1:
+                raw = data[None, starts[left[0]] : starts[left[0]] + size]
+            else:
+                raw = data[starts[left][:, None] + np.arange(size)]
+            while len(left):
+                layout = _Layout(raw[0])
+                fixed = np.take(raw, np.array(layout.fixed, np.int64), axis=1)
+                same = (fixed == fixed[0]).all(axis=1)
+                yield layout, left[same], raw[same]
+                left, raw = left[~same], raw[~same]
+
+
+def _rings(layout: _Layout, raw: np.ndarray):
+    """Values of one layout, split by which rings are open and which points have no place.
+
+    Gives which of the values they are, their points with open rings closed, the length
+    of every ring, and whether a ring was open.
+    """
+    points = np.take(raw, np.concatenate(layout.coordinates).ravel(), axis=1).view("<f8").reshape(len(raw), len(layout), 2)
+    ends = np.cumsum([0, *(n for *_, n in layout.rings)])
+    odd = np.zeros((len(raw), len(layout.rings)), bool)
+    for i, (code, _, _, n) in enumerate(layout.rings):
+        if code == 1:
+            odd[:, i] = np.isnan(points[:, ends[i]]).any(axis=1)
+        elif code == 3 and n:
+            odd[:, i] = (points[:, ends[i]] != points[:, ends[i + 1] - 1]).any(axis=1)
+    kinds, which = np.unique(odd, axis=0, return_inverse=True) if odd.any() else (odd[:1], np.zeros(len(raw), np.int64))
+    for kind, flags in enumerate(kinds):
+        own, index = np.flatnonzero(which.ravel() == kind), [np.zeros(0, np.int64)]
+        for (code, *_), first, end, flag in zip(layout.rings, ends, ends[1:], flags, strict=False):
+            index.append(np.arange(first, end if code != 1 or not flag else first))
+            if code == 3 and flag:
+                index.append(np.array([first]))
+        sizes = [n if not flag else 0 if code == 1 else n + 1 for (code, *_, n), flag in zip(layout.rings, flags, strict=True)]
+        is_open = any(code == 3 and flag for (code, *_), flag in zip(layout.rings, flags, strict=True))
+        yield own, points[own][:, np.concatenate(index)], np.array(sizes, np.int64), is_open
+
+
 def decode_arrow(arr: pa.Array) -> pa.StructArray:
-    """Decode a binary Arrow array of WKB values into ``GEOM_TYPE`` rows."""
+    """Decode a binary Arrow array of WKB values into ``GEOM_TYPE`` rows.
+
+    Values of equal length and structure are decoded together.
+    """
     if isinstance(arr, pa.ChunkedArray):
         arr = arr.combine_chunks()
     arr = arr.cast(pa.binary()) if arr.type != pa.binary() else arr
     n = len(arr)
     valid = np.asarray(arr.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
-    offsets = np.frombuffer(arr.buffers()[1], dtype=np.int32)[arr.offset : arr.offset + n + 1]
-    data_buf = arr.buffers()[2]
-    data = np.frombuffer(data_buf, dtype=np.uint8) if data_buf is not None else np.empty(0, np.uint8)
+    _, ends, values = arr.buffers()
+    offsets = np.frombuffer(ends, np.int32)[arr.offset : arr.offset + n + 1].astype(np.int64) if n else np.zeros(1, np.int64)
+    data = np.frombuffer(values, np.uint8) if values is not None else np.empty(0, np.uint8)
     lengths = np.diff(offsets)
 
-    if n and valid.any() and (lengths[valid] == 21).all():
-        fast = _point_batch(data, offsets, valid)
-        if fast is not None:
-            pxy, pbig = fast
-            nan = np.isnan(pxy).any(axis=1)
-            kinds = np.where(valid, "Point", None).astype(object)
-            readable = np.where(valid, True, None).astype(object)
-            big = np.full(n, None, dtype=object)
-            big[valid] = pbig
-            empty = np.full(n, None, dtype=object)
-            empty[valid] = nan
-            npts = np.full(n, None, dtype=object)
-            npts[valid] = np.where(nan, 0, 1)
-            unclosed = np.where(valid, False, None).astype(object)
-            per_row = np.zeros(n, dtype=np.int64)
-            vidx = np.flatnonzero(valid)
-            per_row[vidx] = np.where(nan, 0, 1)
-            coord_off = np.concatenate([[0], np.cumsum(per_row)])
-            xy = pxy[~nan]
-            ring_off = np.concatenate([[0], np.cumsum(valid.astype(np.int64))])
-            ring_start = coord_off[:-1][valid]
-            rings = (
-                np.zeros(len(vidx), np.int32),
-                np.zeros(len(vidx), bool),
-                ring_start,
-                np.where(nan, 0, 1),
-            )
-            return _build(kinds, readable, big, npts, empty, unclosed, coord_off, xy, ring_off, rings)
-
-    kinds = [None] * n
-    readable = [None] * n
-    big = [None] * n
-    npts = [None] * n
-    empty = [None] * n
-    unclosed = [None] * n
-    coord_off = np.zeros(n + 1, dtype=np.int64)
-    ring_off = np.zeros(n + 1, dtype=np.int64)
-    chunks = []
-    r_part: list[int] = []
-    r_hole: list[bool] = []
-    r_start: list[int] = []
-    r_len: list[int] = []
-    total = 0
-    nrings = 0
-    raw = memoryview(data)
-    for i in range(n):
-        if valid[i]:
-            buf = bytes(raw[offsets[i] : offsets[i + 1]])
-            big[i] = len(buf) > 0 and buf[0] == 0
-            res = _decode_one(buf)
-            if res is None:
-                readable[i] = False
-            else:
-                kind, count, is_empty, open_ring, xy, rings = res
-                kinds[i], readable[i], npts[i] = kind, True, count
-                empty[i], unclosed[i] = is_empty, open_ring
-                chunks.append(xy)
-                for part, hole, start, length in rings:
-                    r_part.append(part)
-                    r_hole.append(hole)
-                    r_start.append(start + total)
-                    r_len.append(length)
-                total += len(xy)
-                nrings += len(rings)
-        coord_off[i + 1] = total
-        ring_off[i + 1] = nrings
-    xy = np.concatenate(chunks) if chunks else np.empty((0, 2))
-    # ring starts are relative to each row's own coordinate list
-    r_start_arr = np.asarray(r_start, dtype=np.int64)
-    if nrings:
-        row_of_ring = np.repeat(np.arange(n), np.diff(ring_off))
-        r_start_arr = r_start_arr - coord_off[:-1][row_of_ring]
-    rings = (r_part, r_hole, r_start_arr, r_len)
-    return _build(kinds, readable, big, npts, empty, unclosed, coord_off, xy, ring_off, rings)
+    kinds, readable, big, counts, empty, unclosed = (np.full(n, None, dtype=object) for _ in range(6))
+    n_points, n_rings = np.zeros((2, n), np.int64)
+    found = []
+    for layout, rows, raw in _alike(data, offsets[:-1], lengths, np.flatnonzero(valid)):
+        big[rows] = bool(layout.buf) and layout.buf[0] == 0
+        readable[rows] = layout.code is not None
+        if layout.code is None:
+            continue
+        kinds[rows] = _KINDS[layout.code]
+        for own, points, sizes, is_open in _rings(layout, raw):
+            own = rows[own]
+            n_points[own], n_rings[own] = points.shape[1], len(sizes)
+            empty[own], unclosed[own] = points.shape[1] == 0, is_open
+            counts[own] = 0 if layout.code == 1 and points.shape[1] == 0 else len(layout)
+            found.append((own, points, sizes, layout))
+    coord_off, ring_off = (np.concatenate(([0], np.cumsum(x))) for x in (n_points, n_rings))
+    xy = np.empty((coord_off[-1], 2))
+    rings = np.empty((4, ring_off[-1]), np.int64)
+    for own, points, sizes, layout in found:
+        xy[coord_off[own][:, None] + np.arange(points.shape[1])] = points
+        described = [(part, place > 0) for _, part, place, _ in layout.rings]
+        parts, holes = np.array(described, np.int64).reshape(-1, 2).T
+        rings[:, ring_off[own][:, None] + np.arange(len(sizes))] = np.array([parts, holes, np.cumsum(sizes) - sizes, sizes])[:, None]
+    return _build(kinds, readable, big, counts, empty, unclosed, coord_off, xy, ring_off, (rings[0], rings[1].astype(bool), *rings[2:]))
 
 
 @arrow_udf(GEOM_TYPE)

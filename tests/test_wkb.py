@@ -1,5 +1,7 @@
 """WKB decoding of hand-made values, both byte orders, damaged and empty ones."""
 
+import math
+import random
 import struct
 
 import pyarrow as pa
@@ -68,3 +70,74 @@ def test_damaged_values_are_unreadable():
     out = decode([good[:-3], good + b"\x00", b"\x07", b"", point(1, 2)])
     assert [r["readable"] for r in out] == [False, False, False, False, True]
     assert all(r["kind"] is None for r in out[:4])
+
+
+def plain(data):
+    """One value read step by step: kind, points as stored, whether a ring is open, coordinates and rings."""
+    xy, rings, stored, is_open = [], [], 0, False
+
+    def read(at, part, expected):
+        nonlocal stored, is_open
+        order = {0: ">", 1: "<"}[data[at]]
+        (code,) = struct.unpack_from(order + "I", data, at + 1)
+        assert 1 <= code <= 6 and expected in (None, code)
+        at += 5
+
+        def number():
+            nonlocal at
+            at += 4
+            return struct.unpack_from(order + "I", data, at - 4)[0]
+
+        if code > 3:
+            for own in range(number()):
+                at = read(at, own, code - 3)
+            return at
+        for place in range(number() if code == 3 else 1):
+            n = 1 if code == 1 else number()
+            points = list(struct.iter_unpack(order + "dd", data[at : at + 16 * n]))
+            assert len(points) == n
+            at, stored = at + 16 * n, stored + n
+            if code == 1 and any(math.isnan(v) for v in points[0]):
+                points = []
+            if code == 3 and points and points[0] != points[-1]:
+                points, is_open = [*points, points[0]], True
+            rings.append({"part": part, "hole": place > 0, "start": len(xy), "len": len(points)})
+            xy.extend(points)
+        return at
+
+    assert read(0, 0, None) == len(data)
+    return stored, is_open, xy, rings
+
+
+def made_up_value(rng, code):
+    order = rng.choice("<>")
+    head = struct.pack(order + "BI", order == "<", code)
+    coordinates = [rng.random() for _ in range(8)]
+    if code == 1:
+        return head + struct.pack(order + "2d", rng.choice([math.nan, 1.0]), 2.0)
+    n = rng.randint(0, 3)
+    if code > 3:
+        return head + struct.pack(order + "I", n) + b"".join(made_up_value(rng, code - 3) for _ in range(n))
+    line = struct.pack(order + f"I{2 * n}d", n, *coordinates[: 2 * n])
+    closed = struct.pack(order + "I6d", 3, *coordinates[:4], *coordinates[:2])
+    return head + (line if code == 2 else struct.pack(order + "I", 2) + closed + line)
+
+
+def test_mixed_batch_equals_reading_step_by_step():
+    rng = random.Random(3)
+    values = [made_up_value(rng, rng.randint(1, 6)) for _ in range(3000)]
+    values += [v[: rng.randint(0, len(v))] for v in values[:500]]
+    values += [bytes([*v[:k], rng.randrange(256), *v[k + 1 :]]) for v in values[:500] for k in [rng.randrange(12)]]
+    rng.shuffle(values)
+    readable = 0
+    for value, found in zip(values, decode(values), strict=True):
+        try:
+            stored, is_open, xy, rings = plain(value)
+        except (AssertionError, KeyError, IndexError, struct.error):
+            assert found["readable"] is False and found["kind"] is None and found["xs"] == []
+            continue
+        readable += 1
+        assert found["readable"] and found["rings"] == rings and found["unclosed"] == is_open
+        assert found["num_points"] == (stored if xy or found["kind"] != "Point" else 0)
+        assert repr(list(zip(found["xs"], found["ys"], strict=True))) == repr(xy)
+    assert readable > 2500
