@@ -219,10 +219,11 @@ def strips(g: str, y0: str, y1: str, edges_each: int = 32, most: int = 512) -> s
     """The geometry cut into horizontal strips: array of ``struct<low, high, last, part_g>``.
 
     A strip's ``part_g`` has the edges that reach it, which is all that
-    ``covers_point`` needs for a point of the strip.  Strips hold their lower
-    rim; the last one also holds its upper rim.  Lines and points stay whole.
+    ``covers_point`` needs for a point of the strip, and the first points of the
+    polygon's parts that lie in it.  Strips hold their lower rim; the last one also
+    holds its upper rim.  Lines and points stay whole.
     """
-    k, n, s, e = _v("k"), _v("n"), _v("s"), _v("e")
+    k, n, s, e, w = _v("k"), _v("n"), _v("s"), _v("e"), _v("w")
     count = f"CASE WHEN {is_polygonal(g)} AND {y1} > {y0} THEN least({most}, cast(ceil(size({g}.edges) / {edges_each}) AS int)) ELSE 1 END"
 
     def rim(i: str) -> str:
@@ -234,12 +235,31 @@ def strips(g: str, y0: str, y1: str, edges_each: int = 32, most: int = 512) -> s
         f"'kind', {g}.kind, 'readable', {g}.readable, 'empty', {g}.empty, "
         f"'xs', CASE WHEN {is_polygonal(g)} THEN {no_points} ELSE {g}.xs END, "
         f"'ys', CASE WHEN {is_polygonal(g)} THEN {no_points} ELSE {g}.ys END, "
+        f"'rings', CASE WHEN {is_polygonal(g)} THEN slice({g}.rings, 1, 0) ELSE {g}.rings END, "
+        f"'anchors', filter({part_anchors(g)}, {w} -> {w}.y >= {s}.low AND {w}.y <= {s}.high), "
         f"'edges', filter({g}.edges, {e} -> greatest({e}.y1, {e}.y2) >= {s}.low AND least({e}.y1, {e}.y2) <= {s}.high)))"
     )
     rims = f"transform(sequence(0, {n} - 1), {k} -> named_struct('low', {rim(k)}, 'high', {rim(f'({k} + 1)')}, 'last', {k} = {n} - 1))"
     return f"flatten(transform(array({count}), {n} -> transform({rims}, {s} -> {cut})))"
 
 
+def meets_strip(a: str, strip: str) -> str:
+    """Whether a geometry meets what its strip has of another one (see ``strips``).
+
+    Two geometries intersect where this holds for one of the strips that the first reaches.
+    """
+    b, k, near, e, f, e2, f2, v, w = f"{strip}.part_g", *(_v(x) for x in ("k", "near", "e", "f", "e", "f", "v", "w"))
+    low, high = f"{strip}.low", f"{strip}.high"
+    extent = f"named_struct('x0', {xmin(a)}, 'y0', greatest({ymin(a)}, {low}), 'x1', {xmax(a)}, 'y1', least({ymax(a)}, {high}))"
+    of_strip = f"filter({b}.edges, {f} -> {_box_hits(f, f'{k}.x0', f'{k}.y0', f'{k}.x1', f'{k}.y1')})"
+    crossing = _let(near, of_strip, f"exists({near}, {f2} -> exists({a}.edges, {e2} -> {segments_intersect(e2, f2)}))")
+    firsts = f"CASE WHEN {is_puntal(a)} THEN {vertices(a)} ELSE {part_anchors(a)} END"
+    within = f"exists({firsts}, {v} -> {v}.y >= {low} AND {v}.y <= {high} AND {covers_point(b, f'{v}.x', f'{v}.y')})"
+    around = f"({is_polygonal(a)} AND exists({b}.anchors, {w} -> {covers_point(a, f'{w}.x', f'{w}.y')}))"
+    test = _let(k, extent, f"({within} OR {crossing} OR {around})")
+    return f"CASE WHEN {is_polygonal(b)} THEN ({usable(a)} AND coalesce({test}, false)) ELSE {intersects(a, b)} END"
+
+
 def _ring_area2(g: str, r: str) -> str:
     i, acc = _v("i"), _v("acc")
     x0, y0 = f"{g}.xs[{r}.start]", f"{g}.ys[{r}.start]"

@@ -7,9 +7,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import geometry as G
 from tessera.plans.common import union_all, with_geom
 from tessera.plans.publish import refresh, skipping_scan
+from tessera.plans.spatial import features_meeting_areas, with_extent
 from tessera.schemas import TABLES
 from tessera.session import configure, ensure_checkpoint_dir, work_dir
 from tessera.sources.published import read_stored
@@ -19,10 +19,10 @@ BOX_TOLERANCE = 1e-5
 
 
 def country_boundary(spark: SparkSession, target: str, country: str) -> DataFrame:
-    """The decoded land areas (``b_g``) of a country in the published areas."""
+    """The decoded land areas (``a_g``) of a country in the published areas, with their extents."""
     areas = read_stored(spark, target, "division_areas").where("class = 'land' AND subtype = 'country'")
     areas = areas.where(F.upper("country") == country.upper())
-    return with_geom(areas.select("geometry"), "b_g").where(G.col(G.usable("b_g"))).select("b_g")
+    return with_extent(with_geom(areas.select("geometry"), "a_g").select("a_g"), "a_g", "a_")
 
 
 def extract_tables(spark: SparkSession, target: str, country: str, folder: str, tables=TABLES) -> DataFrame:
@@ -35,18 +35,20 @@ def extract_tables(spark: SparkSession, target: str, country: str, folder: str,
     configure(spark)
     ensure_checkpoint_dir(spark)
     boundary = country_boundary(spark, target, country).checkpoint()
-    sides = [(F.min, G.xmin, -1), (F.min, G.ymin, -1), (F.max, G.xmax, 1), (F.max, G.ymax, 1)]
-    extent = boundary.agg(*[pick(G.col(side("b_g"))) for pick, side, _ in sides]).first()
+    sides = [("a_x0", F.min, -1), ("a_y0", F.min, -1), ("a_x1", F.max, 1), ("a_y1", F.max, 1)]
+    extent = boundary.agg(*[pick(side) for side, pick, _ in sides]).first()
     window = tuple(
-        -sign * math.inf if value is None else value + sign * BOX_TOLERANCE for value, (_, _, sign) in zip(extent, sides, strict=True)
+        -sign * math.inf if value is None else value + sign * BOX_TOLERANCE for value, (*_, sign) in zip(extent, sides, strict=True)
     )
     found = []
     for table in tables:
-        near = with_geom(skipping_scan(spark, target, table, window), "a_g")
-        # A country has a handful of land areas, whatever the size of the map.
-        rows = near.join(F.broadcast(boundary), G.col(G.intersects("a_g", "b_g")), "left_semi").drop("a_g")
-        rows.write.parquet(f"{folder}/{table}")
-        stored = spark.read.schema(near.drop("a_g").schema).parquet(f"{folder}/{table}")
+        near = skipping_scan(spark, target, table, window)
+        # Whether a row meets the boundary follows from its geometry alone.
+        shape = F.sha2("geometry", 256)
+        shapes = with_geom(near.select(shape.alias("b_shape"), "geometry"), "b_g").drop("geometry")
+        meeting = features_meeting_areas(with_extent(shapes, "b_g", "b_"), boundary).select("b_shape").distinct()
+        near.join(meeting, shape == F.col("b_shape"), "left_semi").write.parquet(f"{folder}/{table}")
+        stored = spark.read.schema(near.schema).parquet(f"{folder}/{table}")
         found.append(stored.select(F.lit(table).alias("table_name"), "id", "version"))
     return union_all(found)
 

@@ -27,7 +27,7 @@ CELL = 0.02
 _FLAT_BOX = [f"bbox.{f}" for f in BOX_FIELDS]
 
 
-def _with_extent(df: DataFrame, g: str, prefix: str) -> DataFrame:
+def with_extent(df: DataFrame, g: str, prefix: str) -> DataFrame:
     """Add ``<prefix>x0..y1``: the exact extent of decoded geometry ``g`` (usable rows only)."""
     ok = G.col(G.usable(g))
     return df.where(ok).select(
@@ -96,19 +96,39 @@ def points_in_areas(
     """
     if area_levels is None:
         area_levels = present_levels(areas, _ext("a_"), cell)
-    kept = [c for c in areas.columns if c not in (area_geom, *_ext("a_"))]
-    cut = areas.select(*kept, "a_x0", "a_x1", F.explode(G.col(G.strips(area_geom, "a_y0", "a_y1"))).alias("a_strip"))
-    cut = cut.withColumns({"a_y0": F.col("a_strip.low"), "a_y1": F.col("a_strip.high")})
+    cut = _cut_into_strips(areas, area_geom, 32)
     pairs = grid_join(_as_point_box(points, "p_"), cut, _ext("p_"), _ext("a_"), cell, left_levels=[0], right_levels=area_levels)
     own = (F.col("p_y") < F.col("a_y1")) | F.col("a_strip.last")
     hits = pairs.where(own & G.col(G.covers_point("a_strip.part_g", "p_x", "p_y")))
     return hits.drop("a_strip", *_ext("a_"), *_ext("p_"))
 
 
+def _cut_into_strips(areas: DataFrame, area_geom: str, edges_each: int) -> DataFrame:
+    """A row for each strip of the areas, with the strip's extent and without the whole geometry."""
+    kept = [c for c in areas.columns if c not in (area_geom, *_ext("a_"))]
+    cut = areas.select(*kept, "a_x0", "a_x1", F.explode(G.col(G.strips(area_geom, "a_y0", "a_y1", edges_each))).alias("a_strip"))
+    return cut.withColumns({"a_y0": F.col("a_strip.low"), "a_y1": F.col("a_strip.high")})
+
+
+def features_meeting_areas(
+    features: DataFrame, areas: DataFrame, cell: float = CELL, feature_levels: list[int] | None = None
+) -> DataFrame:
+    """Pairs of features (``b_g``, extent ``b_x0..``) and areas (``a_g``, ``a_x0..``) that intersect.
+
+    Areas join as horizontal strips, so a feature is tested against the edges near it
+    only.  That suits large areas; small ones are cheaper to test whole.  A pair that meets in several strips occurs as often.  The result has no
+    geometry and no extents.
+    """
+    # Features can reach several strips, so strips are larger than for points.
+    cut = _cut_into_strips(areas, "a_g", 256)
+    pairs = grid_join(features, cut, _ext("b_"), _ext("a_"), cell, left_levels=feature_levels)
+    return pairs.where(G.col(G.meets_strip("b_g", "a_strip"))).drop("a_strip", "b_g", *_ext("a_"), *_ext("b_"))
+
+
 def _areas(df: DataFrame, id_col: str = "id", keep: tuple[str, ...] = ()) -> DataFrame:
     """Decoded areas with extent, id as ``a_id`` and planar area as ``a_area``."""
     d = with_geom(df.select(id_col, "geometry", *keep), "a_g")
-    d = _with_extent(d, "a_g", "a_")
+    d = with_extent(d, "a_g", "a_")
     return d.select(
         F.col(id_col).alias("a_id"),
         *[F.col(k).alias(f"a_{k}") for k in keep],
@@ -135,7 +155,7 @@ def search_area_hits(spark: SparkSession, source: str) -> DataFrame:
 
 def _features(df: DataFrame, prefix: str, keep: tuple[str, ...] = ()) -> DataFrame:
     d = with_geom(df.select("id", "geometry", *keep), f"{prefix}g")
-    d = _with_extent(d, f"{prefix}g", prefix)
+    d = with_extent(d, f"{prefix}g", prefix)
     return d.select(
         F.col("id").alias(f"{prefix}id"),
         *[F.col(k).alias(f"{prefix}{k}") for k in keep],

@@ -1,5 +1,6 @@
 """Planar predicates and measures against hand results and a brute-force check."""
 
+import math
 import random
 import struct
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
+from tessera.plans import spatial
 from tessera.plans.common import with_geom
 from tests.test_wkb import line, multipolygon, point, polygon
 
@@ -99,3 +101,31 @@ def test_point_in_polygon_matches_brute_force(spark):
     got = {r["name"]: r["hit"] for r in df.select("name", G.col(G.intersects("a", "b")).alias("hit")).collect()}
     for x, y in pts:
         assert got[f"{x},{y}"] == _inside(x, y, [star, hole]), (x, y)
+
+
+def test_strips_meet_what_whole_geometries_meet(spark):
+    # Made-up shapes: jagged polygons with holes and islands, lines and points, many of them touching.
+    rng = random.Random(5)
+
+    def ring(cx, cy, radius, n):
+        points = [(cx + radius * rng.uniform(0.5, 1) * math.cos(2 * math.pi * i / n), cy + radius * rng.uniform(0.5, 1) * math.sin(2 * math.pi * i / n)) for i in range(n)]
+        return [*points, points[0]]
+
+    def square(x, y, size):
+        return [(x, y), (x + size, y), (x + size, y + size), (x, y + size), (x, y)]
+
+    areas = [polygon([ring(5, 5, 5, 200), square(4, 4, 2)]), multipolygon([[square(0, 0, 3)], [ring(8, 8, 2, 90)]]), polygon([square(2, 2, 1)])]
+    areas += [line([(0, 0), (9, 9), (9, 1)]), point(5, 9)]
+    features = [polygon([square(rng.uniform(-1, 10), rng.uniform(-1, 10), rng.choice([0.1, 1, 4]))]) for _ in range(120)]
+    features += [polygon([square(4.5, 4.5, 0.5)]), polygon([square(3, 3, 1)]), polygon([square(-5, -5, 30)]), polygon([square(1, 1, 4), square(1.5, 1.5, 3)])]
+    features += [line([(rng.uniform(0, 10), rng.uniform(0, 10)) for _ in range(3)]) for _ in range(60)]
+    features += [point(rng.randint(0, 10), rng.randint(0, 10)) for _ in range(40)]
+
+    def decoded(values, prefix):
+        rows = spark.createDataFrame(list(enumerate(values)), f"{prefix}id int, geometry binary")
+        return spatial.with_extent(with_geom(rows, f"{prefix}g").drop("geometry"), f"{prefix}g", prefix)
+
+    left, right = decoded(features, "b_"), decoded(areas, "a_")
+    whole = left.crossJoin(right).where(G.col(G.intersects("b_g", "a_g"))).select("b_id", "a_id").collect()
+    found = spatial.features_meeting_areas(left, right, 1.0).select("b_id", "a_id").distinct().collect()
+    assert sorted(found) == sorted(whole) and {r.a_id for r in whole} == set(range(5))
