@@ -14,6 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.functions import geometry as G
+from tessera.functions.overlap import shared_areas
 from tessera.functions.text import name_key
 from tessera.operators.ingest import BOX_FIELDS
 from tessera.operators.spatial_join import distance_pairs, grid_join, present_levels
@@ -512,6 +513,28 @@ def buildings_in_water(spark: SparkSession, source: str) -> DataFrame:
     return hits.select(F.col("b_id").alias("building_id"), F.col("w_id").alias("water_id")).distinct()
 
 
+def shared_water(water: DataFrame, areas: DataFrame) -> DataFrame:
+    """``a_id`` and ``water_area``: the area of all ``water`` (id, version, geometry) inside each of ``areas``.
+
+    Only polygons have an area.  Of each id the row with the highest version counts.
+    Overlapping water counts each time.  Areas without water are left out.
+    """
+    shapes = with_geom(water.select("id", "version", "geometry"), "b_g").where(G.col(G.is_polygonal("b_g")))
+    features = with_extent(latest_rows(shapes.select("id", "version", "b_g")), "b_g", "b_")
+    pairs = grid_join(features, _cut_into_strips(areas, "a_g", 256), _ext("b_"), _ext("a_"), CELL)
+    edges = ("a_strip.low", "a_strip.high", F.col("a_strip.part_g.edges").alias("a_edges"), F.col("b_g.edges").alias("b_edges"))
+    parts = pairs.select("a_id", *edges).mapInArrow(shared_areas, "id string, area double")
+    return parts.groupBy(F.col("id").alias("a_id")).agg(F.sum("area").alias("water_area"))
+
+
+def water_area_by_country(spark: SparkSession, source: str) -> DataFrame:
+    """Planar area of water inside each country's land area, in square degrees (0 when none)."""
+    land = raw(spark, source, "division_areas").where("class = 'land' AND subtype = 'country'")
+    found = shared_water(raw(spark, source, "water"), _areas(land))
+    rows = land.join(found, land["id"] == found["a_id"], "left")
+    return rows.select(F.col("id").alias("area_id"), "country", F.coalesce("water_area", F.lit(0.0)).alias("water_area"))
+
+
 def export_places_geojson(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write published places as GeoJSON lines, one folder per located country."""
     places = published(spark, source, "places")

@@ -129,3 +129,28 @@ def test_strips_meet_what_whole_geometries_meet(spark):
     whole = left.crossJoin(right).where(G.col(G.intersects("b_g", "a_g"))).select("b_id", "a_id").collect()
     found = spatial.features_meeting_areas(left, right, 1.0).select("b_id", "a_id").distinct().collect()
     assert sorted(found) == sorted(whole) and {r.a_id for r in whole} == set(range(5))
+
+
+def test_water_inside_areas(spark):
+    jagged = [(5 + (4 + i % 3) * math.cos(i * math.pi / 300), 5 + (4 + i % 3) * math.sin(i * math.pi / 300)) for i in range(600)]
+    areas = {"square": polygon([SQUARE, HOLE]), "jagged": polygon([[*jagged, jagged[0]]]), "far": polygon([[(50, 50), (51, 50), (50, 51), (50, 50)]])}
+    water = {
+        "corner": polygon([[(8, 8), (12, 8), (12, 12), (8, 12), (8, 8)]]),  # shares a square of 2 by 2
+        "over the hole": polygon([[(3, 3), (7, 3), (7, 7), (3, 7), (3, 3)]], ">"),  # 16 less 4
+        "triangle": polygon([[(-2, 0), (2, 0), (0, 4), (-2, 0)]]),  # half of 8
+        "islands": multipolygon([[[(1, 8), (2, 8), (2, 9), (1, 9), (1, 8)]], [[(20, 8), (21, 8), (21, 9), (20, 9), (20, 8)]]]),  # 1
+        "beside": polygon([[(10, 0), (11, 0), (11, 10), (10, 10), (10, 0)]]),
+        "river": line([(0, 0), (10, 10)]),
+        "damaged": b"x",
+        "none": None,
+    }
+
+    def shared(water):
+        rows = spark.createDataFrame([(i, 1, g) for i, g in water.items()] + [("corner", 0, areas["square"])], "id string, version int, geometry binary")
+        land = spatial._areas(spark.createDataFrame(list(areas.items()), "id string, geometry binary"))
+        return {r.a_id: r.water_area for r in spatial.shared_water(rows, land).collect()}
+
+    assert shared(water)["square"] == pytest.approx(4 + 12 + 4 + 1)
+    lake = {"corner": areas["jagged"]}
+    whole = 0.5 * sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(jagged, jagged[1:] + jagged[:1], strict=True))
+    assert shared(lake)["jagged"] == pytest.approx(whole)
