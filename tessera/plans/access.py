@@ -26,28 +26,25 @@ def _offsets() -> list[tuple[int, int, bool]]:
     ]
 
 
-def open_amenities(places: DataFrame) -> DataFrame:
+def open_amenities(places: DataFrame, category: str = "basic_category") -> DataFrame:
     """Distinct ``category``, ``x`` and ``y`` of places that are not closed for good."""
     x, y = point_xy(F.col("g"))
     closed = F.lower(F.trim("operating_status")).eqNullSafe("permanently_closed")
-    rows = with_geom(places.where(~closed).select("basic_category", "geometry"))
-    rows = rows.select(F.lower(F.trim("basic_category")).alias("category"), x.alias("x"), y.alias("y"))
+    rows = with_geom(places.where(~closed).select(F.lower(F.trim(category)).alias("category"), "geometry"))
+    rows = rows.select("category", x.alias("x"), y.alias("y"))
     return rows.where("category != '' AND x IS NOT NULL AND y IS NOT NULL").distinct()
 
 
-def amenity_access(buildings: DataFrame, places: DataFrame, localities: DataFrame, radius: float) -> DataFrame:
-    """Per locality and category: its buildings, and those with such an amenity within ``radius``.
+def within_reach(points: DataFrame, amenities: DataFrame, radius: float) -> DataFrame:
+    """``points`` (``p_x``, ``p_y`` and more) with each ``category`` of amenity within ``radius``; rows may repeat.
 
-    Categories are settled for whole cells first.  Only buildings of cells on the
+    Categories are settled for whole cells first.  Only points of cells on the
     rim of every amenity's circle are compared with single amenities.
     """
-    ensure_checkpoint_dir(buildings.sparkSession)
+    ensure_checkpoint_dir(points.sparkSession)
     side = radius / _CELLS
-    located = points_in_areas(_box_centre_points(buildings).distinct(), _areas(localities), "a_g")
-    located = located.select(
-        "a_id", "p_id", "p_x", "p_y", F.floor(F.col("p_x") / side).alias("cx"), F.floor(F.col("p_y") / side).alias("cy")
-    ).checkpoint()
-    amenities = open_amenities(places)
+    columns = [*points.columns, "category"]
+    located = points.withColumns({"cx": F.floor(F.col("p_x") / side), "cy": F.floor(F.col("p_y") / side)}).checkpoint()
     amenities = amenities.withColumns({"ax": F.floor(F.col("x") / side), "ay": F.floor(F.col("y") / side)}).checkpoint()
 
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(sure).alias("sure")) for dx, dy, sure in _offsets()])
@@ -62,9 +59,16 @@ def amenity_access(buildings: DataFrame, places: DataFrame, localities: DataFram
         .join(amenities, ["category", "ax", "ay"])
         .where(F.hypot(F.col("p_x") - F.col("x"), F.col("p_y") - F.col("y")) <= radius)
     )
-    columns = ["a_id", "category", "p_id"]
-    served = located.join(covered, ["cx", "cy"]).select(columns).unionByName(single.select(columns))
-    served = served.groupBy("a_id", "category").agg(F.countDistinct("p_id").alias("served"))
+    return located.join(covered, ["cx", "cy"]).select(columns).unionByName(single.select(columns))
+
+
+def amenity_access(buildings: DataFrame, places: DataFrame, localities: DataFrame, radius: float) -> DataFrame:
+    """Per locality and category: its buildings, and those with such an amenity within ``radius``."""
+    ensure_checkpoint_dir(buildings.sparkSession)
+    located = points_in_areas(_box_centre_points(buildings).distinct(), _areas(localities), "a_g")
+    located = located.select("a_id", "p_id", "p_x", "p_y").checkpoint()
+    amenities = open_amenities(places).checkpoint()
+    served = within_reach(located, amenities, radius).groupBy("a_id", "category").agg(F.countDistinct("p_id").alias("served"))
     totals = located.groupBy("a_id").agg(F.countDistinct("p_id").alias("buildings"))
     # One row holds all categories, so every locality meets each of them without a join of rows by rows.
     categories = amenities.agg(F.collect_set("category").alias("categories"))
