@@ -2,8 +2,8 @@
 
 Points fall into square cells whose diagonal is the linking distance, so all points
 of a cell are linked and one of them stands for it.  Neighbouring cells are linked by
-their outermost points first.  Only neighbours that are still unconnected then are
-compared point by point, and these are few: dense areas connect in the first step.
+their outermost points first.  Neighbours that are still unconnected then are searched for
+close points box by box.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from tessera.operators.components import connected_components
 from tessera.operators.spatial_join import distance_pairs
 
 _DIRECTIONS = 8
+_COMPARED = 10_000  # pairs of points that two boxes may have to be compared one by one
+_MOST_HALVINGS = 40
 
 
 def with_cells(points: DataFrame, eps: float) -> DataFrame:
@@ -29,6 +31,46 @@ def _renamed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
 
 
+def close_groups(pairs: DataFrame, members: DataFrame, eps: float) -> DataFrame:
+    """The ``pairs`` (``head``, ``other``) of groups that have points at most ``eps`` apart.
+
+    ``members`` has the points (``x``, ``y``) of each ``head``.  Groups with many points are
+    divided into ever smaller boxes.  Boxes out of reach are dropped, and two boxes that are
+    close as a whole settle their pair, so points are compared only where few are left.
+    """
+    points = members.join(pairs.select("head").union(pairs.select("other")).distinct(), "head", "left_semi").distinct().checkpoint()
+    found, waiting = None, pairs
+    for level in range(_MOST_HALVINGS + 1):
+        box = {c: F.floor(F.col(c) * 2**level / eps).alias(f"box_{c}") for c in "xy"}
+        placed = points.select("head", "x", "y", *box.values())
+        ends = [f(c).alias(f"{name}_{c}") for c in "xy" for name, f in (("low", F.min), ("high", F.max))]
+        boxes = placed.groupBy("head", "box_x", "box_y").agg(F.count("*").alias("n"), *ends)
+        for side, head in (("a_", "head"), ("b_", "other")):
+            own = _renamed(boxes, side)
+            inside = F.col(head) == F.col(f"{side}head")
+            for c in "xy" if level else "":
+                inside &= F.col(f"{side}within_{c}") == F.shiftright(f"{side}box_{c}", 1)
+            waiting = waiting.join(own, inside)
+        gaps = [F.greatest(F.lit(0.0), F.col(f"b_low_{c}") - F.col(f"a_high_{c}"), F.col(f"a_low_{c}") - F.col(f"b_high_{c}")) for c in "xy"]
+        spans = [F.greatest(F.col(f"b_high_{c}") - F.col(f"a_low_{c}"), F.col(f"a_high_{c}") - F.col(f"b_low_{c}")) for c in "xy"]
+        few = (F.col("a_n") * F.col("b_n") <= _COMPARED) | F.lit(level == _MOST_HALVINGS)
+        near = waiting.where(F.hypot(*gaps) <= eps * (1 + 1e-12)).withColumns({"few": few, "sure": F.hypot(*spans) <= eps * (1 - 1e-12)})
+        near = near.select("head", "other", "few", "sure", *[f"{s}box_{c}" for s in ("a_", "b_") for c in "xy"]).checkpoint()
+        compared = near.where("few AND NOT sure")
+        for side, head in (("a_", "head"), ("b_", "other")):
+            own = _renamed(placed, f"{side}p_")
+            same = [F.col(head) == F.col(f"{side}p_head"), *[F.col(f"{side}box_{c}") == F.col(f"{side}p_box_{c}") for c in "xy"]]
+            compared = compared.join(own, same)
+        compared = compared.where(F.hypot(F.col("a_p_x") - F.col("b_p_x"), F.col("a_p_y") - F.col("b_p_y")) <= eps)
+        settled = near.where("sure").select("head", "other").union(compared.select("head", "other")).distinct()
+        found = (settled if found is None else found.union(settled)).checkpoint()
+        within = [F.col(f"{s}box_{c}").alias(f"{s}within_{c}") for s in ("a_", "b_") for c in "xy"]
+        waiting = near.where("NOT few AND NOT sure").join(found, ["head", "other"], "left_anti").select("head", "other", *within)
+        if waiting.isEmpty():
+            break
+    return found.distinct()
+
+
 def linked_points(points: DataFrame, eps: float, keys: tuple[str, ...] = ()) -> DataFrame:
     """``id`` and ``component``: the smallest id that steps of at most ``eps`` reach from each point.
 
@@ -56,13 +98,7 @@ def linked_points(points: DataFrame, eps: float, keys: tuple[str, ...] = ()) ->
     other = moved.select(*cell, F.col("head").alias("other"), F.col("component").alias("other_component"))
     apart = placed.join(other, cell).where("component < other_component").select("head", "other")
     members = points.join(cells.drop("ends"), cell).select("head", "x", "y")
-    late = (
-        apart.join(members, "head")
-        .join(members.select(F.col("head").alias("other"), F.col("x").alias("ox"), F.col("y").alias("oy")), "other")
-        .where(F.hypot(F.col("x") - F.col("ox"), F.col("y") - F.col("oy")) <= eps)
-        .select(F.col("head").alias("a_head"), F.col("other").alias("b_head"))
-        .distinct()
-    )
+    late = close_groups(apart, members, eps).select(F.col("head").alias("a_head"), F.col("other").alias("b_head"))
     parts = connected_components(links.unionByName(late)).select(F.col("node").alias("head"), "component")
     heads = cells.drop("ends").join(parts, "head", "left").withColumn("component", F.coalesce("component", "head"))
     return points.join(heads, cell).select("id", "component")

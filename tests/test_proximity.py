@@ -7,7 +7,7 @@ import struct
 
 import pytest
 
-from tessera.operators.proximity import density_clusters, linked_points
+from tessera.operators.proximity import close_groups, density_clusters, linked_points
 from tessera.plans.access import amenity_access
 from tessera.plans.changes import build_history, places_at
 from tessera.plans.clusters import merge_records
@@ -115,3 +115,16 @@ def test_amenity_access_counts_each_building_once(spark):
     assert found == {
         ("t", "bank", 3, 2), ("t", "pub", 3, 1), ("t", "far", 3, 0), ("u", "bank", 0, 0), ("u", "pub", 0, 0), ("u", "far", 0, 0),
     }
+
+
+@pytest.mark.parametrize("apart,linked", [(1.0005, False), (0.9995, True)])
+def test_dense_groups_at_the_edge_of_reach(spark, apart, linked):
+    # Two discs whose rims face each other across corners of their boxes, with 40,000 points each.
+    n, shift = 40_000, (apart + 0.4) / math.sqrt(2)
+    disc = spark.range(n).selectExpr(f"0.2 * sqrt((id + 1) / {n}) AS r", "id * 2.399963229728653 AS a").selectExpr("r * cos(a) AS x", "r * sin(a) AS y")
+    rim = spark.createDataFrame([(0.2 / math.sqrt(2),) * 2], "x double, y double")
+    first = disc.union(rim)
+    second = first.selectExpr(f"{shift} - x AS x", f"{shift} - y AS y")
+    members = first.selectExpr("'a' AS head", "x", "y").union(second.selectExpr("'b' AS head", "x", "y"))
+    pairs = spark.createDataFrame([("a", "b")], "head string, other string")
+    assert [tuple(r) for r in close_groups(pairs, members, 1.0).collect()] == [("a", "b")] * linked
