@@ -310,3 +310,17 @@ def test_countries_of_places_and_parents_of_areas(spark, settled):
             b = r["bbox"]
             want.append((r["id"], r["subtype"], smallest(parent[r["subtype"]], (b["xmin"] + b["xmax"]) / 2, (b["ymin"] + b["ymax"]) / 2)[1]))
     _check(spatial.division_hierarchy(spark, source), want)
+
+
+def test_searches_and_regions(spark, odd, tables):
+    areas = pq.read_table(f"{odd}/search_areas.parquet", columns=["query_id", "geometry"])
+    points = {(r["id"], r["g"]["xs"][0], r["g"]["ys"][0]) for r in tables["places"] if _usable(r["g"]) and r["g"]["kind"] == "Point"}
+    shapes = dict(zip(areas["query_id"].to_pylist(), decode_arrow(areas["geometry"]).to_pylist(), strict=True))
+    got = {r["query_id"]: r["places"] for r in spatial.search_area_hits(spark, odd).collect()}
+    assert got.keys() == shapes.keys()
+    polygons = {i: g for i, g in shapes.items() if _usable(g) and g["kind"] in ("Polygon", "MultiPolygon")}
+    assert {i: got[i] for i in polygons} == {i: len({p for p, x, y in points if _covers(g, x, y)}) for i, g in polygons.items()}
+    boxes = [(r["id"], r["bbox"]) for r in tables["buildings"] if r["bbox"] and None not in r["bbox"].values()]
+    centres = {(i, (b["xmin"] + b["xmax"]) / 2, (b["ymin"] + b["ymax"]) / 2) for i, b in boxes if not any(map(math.isnan, b.values()))}
+    regions = [r for r in tables["division_areas"] if (r["class"], r["subtype"]) == ("land", "region")]
+    _check(spatial.buildings_per_division(spark, odd), [(r["id"], r["region"], len({i for i, x, y in centres if _covers(r["g"], x, y)})) for r in regions])
