@@ -158,7 +158,8 @@ def distance_pairs(
     cond = (le["_cx"] == re_["_rcx"]) & (le["_cy"] == re_["_rcy"])
     for lk, rk in keys:
         cond = cond & (le[lk] == re_[rk])
-    joined = le.join(re_, cond, "inner")
+    # The copies outgrow what Spark expects of them, so they must not be broadcast.
+    joined = le.join(re_.hint("merge"), cond, "inner")
     return joined.where(dist <= radius).withColumn("distance", dist).drop(
         "_cx", "_cy", "_rcx", "_rcy"
     )

@@ -8,6 +8,7 @@ import struct
 import pytest
 
 from tessera.operators.proximity import close_groups, density_clusters, linked_points
+from tessera.operators.spatial_join import distance_pairs
 from tessera.plans.access import amenity_access
 from tessera.plans.changes import build_history, places_at
 from tessera.plans.clusters import merge_records
@@ -128,3 +129,14 @@ def test_dense_groups_at_the_edge_of_reach(spark, apart, linked):
     members = first.selectExpr("'a' AS head", "x", "y").union(second.selectExpr("'b' AS head", "x", "y"))
     pairs = spark.createDataFrame([("a", "b")], "head string, other string")
     assert [tuple(r) for r in close_groups(pairs, members, 1.0).collect()] == [("a", "b")] * linked
+
+
+def joins(df, capsys):
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_copied_points_are_not_broadcast(spark, capsys):
+    a, b = (spark.range(1).selectExpr(f"0D AS {s}_x", f"0D AS {s}_y") for s in "ab")
+    pairs = distance_pairs(a, b, ["a_x", "a_y"], ["b_x", "b_y"], 0.5)
+    assert pairs.count() == 1 and "Broadcast" not in joins(pairs, capsys)
