@@ -71,6 +71,16 @@ def close_groups(pairs: DataFrame, members: DataFrame, eps: float) -> DataFrame:
     return found.distinct()
 
 
+def unlinked_neighbours(placed: DataFrame, cell: list[str]) -> DataFrame:
+    """Pairs ``head``, ``other`` of cells within reach of each other that differ in ``component``."""
+    around = F.array(*[F.lit(i) for i in range(-2, 3)])
+    moved = placed.withColumn("dx", F.explode(around)).withColumn("dy", F.explode(around))
+    moved = moved.withColumns({"cx": F.col("cx") + F.col("dx"), "cy": F.col("cy") + F.col("dy")}).drop("dx", "dy")
+    other = moved.select(*cell, F.col("head").alias("other"), F.col("component").alias("other_component"))
+    # The copies outgrow what Spark expects of them, so they must not be broadcast.
+    return placed.join(other.hint("merge"), cell).where("component < other_component").select("head", "other")
+
+
 def linked_points(points: DataFrame, eps: float, keys: tuple[str, ...] = ()) -> DataFrame:
     """``id`` and ``component``: the smallest id that steps of at most ``eps`` reach from each point.
 
@@ -92,11 +102,7 @@ def linked_points(points: DataFrame, eps: float, keys: tuple[str, ...] = ()) ->
     parts = connected_components(links).select(F.col("node").alias("head"), "component")
     placed = cells.drop("ends").join(parts, "head", "left").withColumn("component", F.coalesce("component", "head"))
 
-    around = F.array(*[F.lit(i) for i in range(-2, 3)])
-    moved = placed.withColumn("dx", F.explode(around)).withColumn("dy", F.explode(around))
-    moved = moved.withColumns({"cx": F.col("cx") + F.col("dx"), "cy": F.col("cy") + F.col("dy")}).drop("dx", "dy")
-    other = moved.select(*cell, F.col("head").alias("other"), F.col("component").alias("other_component"))
-    apart = placed.join(other, cell).where("component < other_component").select("head", "other")
+    apart = unlinked_neighbours(placed, cell)
     members = points.join(cells.drop("ends"), cell).select("head", "x", "y")
     late = close_groups(apart, members, eps).select(F.col("head").alias("a_head"), F.col("other").alias("b_head"))
     parts = connected_components(links.unionByName(late)).select(F.col("node").alias("head"), "component")

@@ -7,7 +7,7 @@ import struct
 
 import pytest
 
-from tessera.operators.proximity import close_groups, density_clusters, linked_points
+from tessera.operators.proximity import close_groups, density_clusters, linked_points, unlinked_neighbours
 from tessera.operators.spatial_join import distance_pairs
 from tessera.plans.access import amenity_access
 from tessera.plans.changes import build_history, places_at
@@ -137,6 +137,12 @@ def joins(df, capsys):
 
 
 def test_copied_points_are_not_broadcast(spark, capsys):
-    a, b = (spark.range(1).selectExpr(f"0D AS {s}_x", f"0D AS {s}_y") for s in "ab")
+    a, b = (spark.range(1).selectExpr(f"double(id) AS {s}_x", f"double(id) AS {s}_y") for s in "ab")
     pairs = distance_pairs(a, b, ["a_x", "a_y"], ["b_x", "b_y"], 0.5)
     assert pairs.count() == 1 and "Broadcast" not in joins(pairs, capsys)
+
+
+def test_copied_cells_are_not_broadcast(spark, capsys):
+    cells = spark.sql("SELECT cx, cy, head, head AS component FROM VALUES (0L, 0L, 'a'), (2L, 1L, 'b'), (3L, 0L, 'c') AS t(cx, cy, head)")
+    pairs = unlinked_neighbours(cells, ["cx", "cy"])
+    assert {tuple(r) for r in pairs.collect()} == {("a", "b"), ("b", "c")} and "Broadcast" not in joins(pairs, capsys)
