@@ -90,3 +90,22 @@ def test_nearest_water_brute_force(spark, sf):
         cands = sorted((dist(w["t_g"], p["p_x"], p["p_y"]), w["t_id"]) for w in water)
         wid, d = got[p["p_id"]]
         assert abs(d - cands[0][0]) < 1e-12 and wid == cands[0][1]
+
+
+def test_places_meet_only_buildings_around_them(spark, sf, monkeypatch):
+    cells, join = [], spatial.grid_join
+
+    def recorded(left, right, left_box, right_box, cell, **levels):
+        cells.append(cell)
+        return join(left, right, left_box, right_box, cell, **levels)
+
+    monkeypatch.setattr(spatial, "grid_join", recorded)
+    source = sf("0.001")
+    buildings = _decoded(f"{source}/buildings.parquet", ["id"])
+    holding = {r.place_id: r.building_id for r in spatial.place_building_match(spark, source).collect()}
+    places = {r.p_id: (r.p_x, r.p_y) for r in spatial.latest_place_points(spark.read.parquet(f"{source}/places.parquet")).collect()}
+    want = {p: {b["id"] for b in buildings if _covers(b["g"], *xy)} for p, xy in places.items()}
+    assert holding.keys() == {p for p, found in want.items() if found}
+    assert all(b in want[p] for p, b in holding.items())
+    sizes = sorted(max(b["g"]["xs"]) - min(b["g"]["xs"]) for b in buildings if b["g"]["readable"] and not b["g"]["empty"])
+    assert cells and max(cells) < 5 * sizes[len(sizes) // 2]
