@@ -483,17 +483,16 @@ def places_near_search_corridors(spark: SparkSession, source: str, radius: float
     """Places within ``radius`` of each corridor search line, with their distance."""
     areas = raw(spark, source, "search_areas").where(F.col("kind") == "corridor")
     lines = _areas(areas.withColumnRenamed("query_id", "id")).where(F.col("a_g.kind") == "LineString")
-    widened = lines.select(
-        "a_id", "a_g",
-        (F.col("a_x0") - radius).alias("a_x0"), (F.col("a_y0") - radius).alias("a_y0"),
-        (F.col("a_x1") + radius).alias("a_x1"), (F.col("a_y1") + radius).alias("a_y1"),
-    )
+    # Segments join one by one, as the extent of a long line holds many places far from it.
+    edges = lines.select("a_id", F.explode("a_g.edges").alias("a_edge"))
+    ends = [[F.col(f"a_edge.{axis}{end}") for end in (1, 2)] for axis in "xy"]
+    sides = [F.least(*of_axis) - radius for of_axis in ends] + [F.greatest(*of_axis) + radius for of_axis in ends]
+    widened = edges.select("*", *[side.alias(name) for side, name in zip(sides, _ext("a_"), strict=True)])
     pts = _as_point_box(latest_place_points(raw(spark, source, "places")), "p_")
-    pairs = grid_join(pts, widened, _ext("p_"), _ext("a_"), CELL, left_levels=[0])
-    dist = pairs.select("a_id", "p_id", G.col(G.point_distance("a_g", "p_x", "p_y")).alias("distance"))
-    return dist.where(F.col("distance") <= radius).select(
-        F.col("a_id").alias("query_id"), F.col("p_id").alias("place_id"), "distance"
-    )
+    pairs = grid_join(pts, widened, _ext("p_"), _ext("a_"), 4 * radius, left_levels=[0])
+    dist = pairs.select("a_id", "p_id", G.col(G.segment_distance("a_edge", "p_x", "p_y")).alias("distance"))
+    near = dist.where(F.col("distance") <= radius).groupBy("a_id", "p_id").agg(F.min("distance").alias("distance"))
+    return near.select(F.col("a_id").alias("query_id"), F.col("p_id").alias("place_id"), "distance")
 
 
 def place_building_match(spark: SparkSession, source: str) -> DataFrame:

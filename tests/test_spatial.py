@@ -1,6 +1,7 @@
 """Spatial joins against brute force over decoded geometry (no grid, no pruning)."""
 
 import math
+import struct
 
 import pyarrow.parquet as pq
 
@@ -109,3 +110,24 @@ def test_places_meet_only_buildings_around_them(spark, sf, monkeypatch):
     assert all(b in want[p] for p, b in holding.items())
     sizes = sorted(max(b["g"]["xs"]) - min(b["g"]["xs"]) for b in buildings if b["g"]["readable"] and not b["g"]["empty"])
     assert cells and max(cells) < 5 * sizes[len(sizes) // 2]
+
+
+def test_corridors_meet_only_places_along_them(spark, tmp_path, monkeypatch):
+    line = [(i / 64, i / 64) for i in range(9)]
+    places = {f"{i} {j}": (i / 256, j / 256 + 0.0005) for i in range(33) for j in range(33)}
+    rows = [(i, 0, struct.pack("<BIdd", 1, 1, *xy)) for i, xy in places.items()]
+    spark.createDataFrame(rows, "id string, version int, geometry binary").write.parquet(f"{tmp_path}/places.parquet")
+    wkb = struct.pack("<BII", 1, 2, len(line)) + b"".join(struct.pack("<dd", *p) for p in line)
+    spark.createDataFrame([(7, "corridor", wkb)], "query_id long, kind string, geometry binary").write.parquet(f"{tmp_path}/search_areas.parquet")
+    compared, join = [], spatial.grid_join
+
+    def counted(*args, **levels):
+        pairs = join(*args, **levels)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(spatial, "grid_join", counted)
+    found = {r.place_id: r.distance for r in spatial.places_near_search_corridors(spark, str(tmp_path)).collect()}
+    assert found.keys() == {f"{i} {i}" for i in range(33)}
+    assert all(abs(d - 0.0005 / math.sqrt(2)) < 1e-9 for i, d in found.items() if i != "32 32")
+    assert sum(compared) < len(places) / 2
