@@ -193,18 +193,11 @@ def _features(df: DataFrame, prefix: str, keep: tuple[str, ...] = ()) -> DataFra
 
 def search_area_buildings(spark: SparkSession, source: str) -> DataFrame:
     """Distinct buildings whose footprint meets each user search area (0 when none)."""
-    areas_raw = raw(spark, source, "search_areas")
-    areas = _areas(areas_raw.withColumnRenamed("query_id", "id"))
-    b_raw = raw(spark, source, "buildings")
-    buildings = _features(b_raw, "b_")
-    pairs = grid_join(buildings, areas, _ext("b_"), _ext("a_"), CELL, left_levels=_box_levels(b_raw))
-    hits = pairs.where(G.col(G.intersects("b_g", "a_g")))
-    counts = hits.groupBy("a_id").agg(F.countDistinct("b_id").alias("buildings"))
-    return (
-        areas_raw.select("query_id")
-        .join(counts, areas_raw["query_id"] == counts["a_id"], "left")
-        .select("query_id", F.coalesce("buildings", F.lit(0)).cast("long").alias("buildings"))
-    )
+    searches = raw(spark, source, "search_areas")
+    ensure_checkpoint_dir(spark)
+    buildings = _features(raw(spark, source, "buildings").select("id", "geometry").distinct(), "b_")
+    counts = _count_ids(_areas(searches.withColumnRenamed("query_id", "id")), buildings, "b_id", _ext("b_"), MEETS_SHAPE)
+    return _per_search(searches, counts, "buildings")
 
 
 def point_in_division(spark: SparkSession, source: str) -> DataFrame:
