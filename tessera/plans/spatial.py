@@ -169,15 +169,11 @@ def _per_search(areas: DataFrame, counts: DataFrame, name: str) -> DataFrame:
 
 def search_area_hits(spark: SparkSession, source: str) -> DataFrame:
     """Distinct places in or on each user search area (0 when none)."""
-    areas_raw = raw(spark, source, "search_areas")
-    areas = _areas(areas_raw.withColumnRenamed("query_id", "id"))
-    hits = points_in_areas(place_points(raw(spark, source, "places")), areas, "a_g")
-    counts = hits.groupBy("a_id").agg(F.countDistinct("p_id").alias("places"))
-    return (
-        areas_raw.select("query_id")
-        .join(counts, areas_raw["query_id"] == counts["a_id"], "left")
-        .select("query_id", F.coalesce("places", F.lit(0)).cast("long").alias("places"))
-    )
+    searches = raw(spark, source, "search_areas")
+    ensure_checkpoint_dir(spark)
+    points = place_points(raw(spark, source, "places"))
+    counts = _count_ids(_areas(searches.withColumnRenamed("query_id", "id")), points, "p_id", _point_box("p_"), MEETS_POINT)
+    return _per_search(searches, counts, "places")
 
 
 def _features(df: DataFrame, prefix: str, keep: tuple[str, ...] = ()) -> DataFrame:
