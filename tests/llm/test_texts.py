@@ -275,6 +275,35 @@ def test_longer_context_equals_plain_formula(spark, tmp_path, order):
     assert [r.score for r in rows] == pytest.approx([sum(np.log10(chance(g)) for g in ngrams(t, order)) for t in asked])
 
 
+def test_stored_model_is_small_and_whole(spark, tmp_path):
+    rng = random.Random(4)
+    texts = [prose(rng, 300) for _ in range(200)]
+    cleanup = spark.conf.get(ngram_model._CLEANUP)
+    model = ngram_model.train(spark.createDataFrame([(t,) for t in texts], "text string"), str(tmp_path), 3)
+    stored = [f for f in tmp_path.rglob("*") if f.is_file()]
+    assert all(f.parent == tmp_path for f in stored)
+    assert sum(f.stat().st_size for f in stored) < 45 * model.tokens
+    assert spark.conf.get(ngram_model._CLEANUP) == cleanup
+
+
+def test_keys_that_differ_in_their_last_bits_are_told_apart(tmp_path):
+    keys = np.array([1 << 20, (1 << 20) + 1, (1 << 20) + 7, 5 << 20], np.uint64)
+    ngram_model._save_table(str(tmp_path), "t", keys, np.array([[1, 2, 3, 4]]))
+    stored, ends = (np.load(tmp_path / f"t-{part}.npy") for part in ("keys", "ends"))
+    known, at = ngram_model._places(stored, ends, np.array([5 << 20, (1 << 20) + 7, (1 << 20) + 2, 3], np.uint64))
+    assert (known.tolist(), at.tolist()) == ([0, 1], [3, 2])
+
+
+def test_many_different_counts_are_found_again(spark, tmp_path):
+    texts = [" ".join(["a b c"] * n + [f"w{n}"] * n) for n in range(1, 400)]
+    model = ngram_model.train(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), str(tmp_path), 3)
+    scorer = ngram_model.Scorer(model)
+    hashes = next(ngram_model._tokens(pa.array([f"w{n} w{n} w{n}" for n in range(3, 400)])))[1].reshape(-1, 4)
+    ids = scorer.words.find(hashes[:, :3].T.ravel())[0].reshape(3, -1)
+    contexts, keys = ngram_model._keys(ids[:2]), ngram_model._keys(ids)
+    assert scorer._find("ngrams-3", keys, contexts)[0].tolist() == [n - 2 for n in range(3, 400)]
+
+
 def test_permutation_and_shards(spark, texts, definition, tmp_path):
     for size in (1, 2, 3, 7, 1000, 4097):
         assert sorted(training_order.permute(np.arange(size), size, 9).tolist()) == list(range(size))
